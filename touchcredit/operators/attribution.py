@@ -62,7 +62,7 @@ def user_first_touch(clickstream: DataFrame) -> DataFrame:
     user with a huge share of the rows sends one partial row per task.
     """
     ids = (with_attribute_ids(clickstream.select("userId", "eventId", "eventTime", "attributes"))
-           .where(F.col("eventTime").isNotNull()))
+           .where(F.col("eventTime").isNotNull() & (is_touch() | is_purchase_reference())))
     order = F.struct("eventTime", "eventId")
     touch = F.struct(F.col("eventId").alias("firstTouchEventId"), F.col("eventTime").alias("firstTouchTime"),
                      "campaignId", "channelId")

@@ -43,25 +43,12 @@ def campaign_touches(clickstream: DataFrame, keep_event: bool = False) -> DataFr
 def deduplicate_clickstream(clickstream: DataFrame) -> DataFrame:
     """One row per ``eventId``: drops re-delivered copies of an event.
 
-    A purchase re-sent under a new ``eventId`` is a different event and stays.
-    The shuffle is on ``eventId``, which is evenly spread even when one user
-    owns a large share of the rows.
+    Copies of an event are identical rows, so a distinct over all columns
+    keeps exactly one row per eventId while the aggregation stays a hash
+    aggregate on the full row (no per-column ``first`` buffers).  A purchase
+    re-sent under a new ``eventId`` is a different event and stays.
     """
-    return clickstream.dropDuplicates(["eventId"])
-
-
-def distinct_events_with_copies(clickstream: DataFrame) -> DataFrame:
-    """Distinct events with ``copies``: how many rows delivered each one.
-
-    Lets an operator work once per event and restore the row multiplicity at
-    the end with :func:`restore_copies`, instead of joining back to the input.
-    """
-    return (clickstream.groupBy("eventId")
-            .agg(F.first("userId").alias("userId"),
-                 F.first("eventTime").alias("eventTime"),
-                 F.first("eventType").alias("eventType"),
-                 F.first("attributes").alias("attributes"),
-                 F.count(F.lit(1)).alias("copies")))
+    return clickstream.select("userId", "eventId", "eventTime", "eventType", "attributes").distinct()
 
 
 def restore_copies(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -45,33 +45,50 @@ def _kind() -> F.Column:
 
 
 def _distinct_events(clickstream: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per eventId with ``copies``; copies of an event are identical rows."""
-    rest = [c for c in columns if c != "eventId"]
-    return (clickstream.groupBy("eventId")
-            .agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("copies")))
+    """One row per event with ``copies``; copies of an event are identical rows.
 
+    Grouping on every column (rather than taking ``first`` per eventId) keeps
+    the aggregation buffer a single count, so Spark uses a hash aggregate.
+    """
+    return clickstream.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
-def assign_sessions(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``sessionId`` to distinct events (``userId``, ``eventId``, ``eventTime``, ``eventType``).
 
-    Extra columns are carried through.  ``events`` must hold each eventId once.
-    """
+def _with_bucket(df: DataFrame, bucket_seconds: int) -> DataFrame:
     bucket_micros = int(bucket_seconds) * 1_000_000
-    timed = (events.where(F.col("eventTime").isNotNull())
-             .withColumn("__kind", _kind())
-             .withColumn("__bucket", F.floor(F.unix_micros("eventTime") / F.lit(bucket_micros))))
+    return df.withColumn("__bucket", F.floor(F.unix_micros("eventTime") / F.lit(bucket_micros)))
+
+
+def assign_sessions(rows: DataFrame, columns: list[str],
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct events of ``rows`` (copies collapsed, counted in ``copies``) with ``sessionId``.
+
+    ``rows`` are clickstream rows holding at least userId, eventId, eventTime
+    and eventType; ``columns`` are the columns kept.  Copies share userId and
+    eventTime, so they land in the same (user, bucket) partition and are
+    collapsed there without a shuffle of their own.
+    """
+    order = ["eventTime", "__kind", "eventId"]
     # State left by a marker: inside the session it opened, or outside ('').
     marker = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
               .when(F.col("__kind") == _CLOSE, F.lit("")))
-    order = ["eventTime", "__kind", "eventId"]
+    timed = _with_bucket(rows.select(*columns).where(F.col("eventTime").isNotNull()), bucket_seconds)
+
+    events = (timed.repartition("userId", "__bucket")
+              .groupBy("userId", "__bucket", *[c for c in columns if c != "userId"])
+              .agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("__kind", _kind())
+              .withColumn("__marker", marker))
     before = (Window.partitionBy("userId", "__bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    timed = (timed.withColumn("__marker", marker)
-             .withColumn("__prev", F.last("__marker", ignorenulls=True).over(before)))
-
-    carry_out = (timed.groupBy("userId", "__bucket")
-                 .agg(F.max_by("__marker", F.when(F.col("__marker").isNotNull(),
-                                                  F.struct(*order))).alias("__out")))
+    events = events.withColumn("__prev", F.last("__marker", ignorenulls=True).over(before))
+
+    # The state each bucket leaves behind (null: the bucket has no marker),
+    # carried into the user's next bucket.  Copies do not change it, so the
+    # summary is taken over raw rows and combined map-side.
+    carry_out = (timed.select("userId", "__bucket", "eventId", "eventTime", "eventType")
+                 .withColumn("__kind", _kind())
+                 .groupBy("userId", "__bucket")
+                 .agg(F.max_by(marker, F.when(marker.isNotNull(), F.struct(*order))).alias("__out")))
     earlier = (Window.partitionBy("userId").orderBy("__bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_in = (carry_out.withColumn("__in", F.last("__out", ignorenulls=True).over(earlier))
@@ -80,10 +97,11 @@ def assign_sessions(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     state = F.coalesce(F.col("__prev"), F.col("__in"))
     session = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
                .when(state != "", state))
-    assigned = (timed.join(carry_in, ["userId", "__bucket"], "left")
+    assigned = (events.join(carry_in, ["userId", "__bucket"], "left")
                 .withColumn("sessionId", session)
-                .drop("__kind", "__bucket", "__marker", "__prev", "__in"))
-    untimed = events.where(F.col("eventTime").isNull()).withColumn("sessionId", F.lit(None).cast("string"))
+                .select(*columns, "copies", "sessionId"))
+    untimed = (_distinct_events(rows.select(*columns).where(F.col("eventTime").isNull()), columns)
+               .withColumn("sessionId", F.lit(None).cast("string")))
     return assigned.unionByName(untimed)
 
 
@@ -91,10 +109,8 @@ def sessionized_events(clickstream: DataFrame, with_ids: bool = False,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Distinct events with ``sessionId`` and ``copies``; with ``with_ids`` also the attribute ids."""
     cols = ["userId", "eventId", "eventTime", "eventType"] + (["attributes"] if with_ids else [])
-    events = _distinct_events(clickstream.select(*cols), cols)
-    if with_ids:
-        events = with_attribute_ids(events)
-    return assign_sessions(events, bucket_seconds)
+    events = assign_sessions(clickstream, cols, bucket_seconds)
+    return with_attribute_ids(events) if with_ids else events
 
 
 def sessionize_clickstream(clickstream: DataFrame,

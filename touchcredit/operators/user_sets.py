@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from touchcredit.functions.attributes import with_attribute_ids
@@ -34,7 +35,7 @@ def user_attribute_set(clickstream: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("attributeSet")))
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def _sorted_distinct(values: pd.Series) -> list:
     return sorted(set(values.dropna()))
 

@@ -326,15 +326,16 @@ def _period_report(spark, data_dir, metric, period, fmt, order=None):
     return out.orderBy(*order) if order else out
 
 
-_BY_REVENUE = [F.col("billingSum").desc_nulls_last()]
+def _by_revenue():
+    return [F.col("billingSum").desc_nulls_last()]
 
 
 def period_top_campaigns_september(spark, data_dir):
-    return _period_report(spark, data_dir, "top_campaigns", SEPTEMBER, "parquet", _BY_REVENUE)
+    return _period_report(spark, data_dir, "top_campaigns", SEPTEMBER, "parquet", _by_revenue())
 
 
 def period_top_campaigns_nov11(spark, data_dir):
-    return _period_report(spark, data_dir, "top_campaigns", SINGLES_DAY, "parquet", _BY_REVENUE)
+    return _period_report(spark, data_dir, "top_campaigns", SINGLES_DAY, "parquet", _by_revenue())
 
 
 def period_top_channels_september(spark, data_dir):
@@ -346,7 +347,7 @@ def period_top_channels_nov11(spark, data_dir):
 
 
 def period_top_campaigns_csv(spark, data_dir):
-    return _period_report(spark, data_dir, "top_campaigns", SEPTEMBER, "csv", _BY_REVENUE)
+    return _period_report(spark, data_dir, "top_campaigns", SEPTEMBER, "csv", _by_revenue())
 
 
 def period_top_channels_csv(spark, data_dir):
