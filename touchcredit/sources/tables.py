@@ -21,8 +21,9 @@ from touchcredit import schemas
 from touchcredit.functions.parsing import parse_flag, utc_date
 
 # CSV options shared by every CSV read and write.  Whitespace is significant
-# (' Search Ads' is its own channel), quotes inside values are doubled, and an
-# empty string is written quoted so that it stays distinct from null.
+# (' Search Ads' is its own channel) and quotes inside values are doubled.
+# Null is written as nothing and an empty string as "" (Spark's default), so
+# the two stay distinct.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV_OPTIONS = {
     "header": "true",
@@ -32,7 +33,6 @@ _CSV_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -72,9 +72,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# On read, Spark turns a quoted empty field into the same value as an unquoted
+# one (null).  Reading quoted empties as a NUL character first and mapping it
+# back to '' keeps empty strings apart from nulls.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, every column as text, named by the header."""
-    return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read CSV files with a header, every column as text, named by the header.
+
+    Null fields (written as nothing) read as null and empty strings (written
+    as "") read as ''.
+    """
+    df = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+          .option("emptyValue", _EMPTY_MARK).csv(path))
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       for c in df.columns])
 
 
 def _typed_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
