@@ -87,14 +87,14 @@ def attribute_first_touch(purchases: DataFrame, clickstream: DataFrame) -> DataF
     return purchases.select(*PURCHASE_COLUMNS).join(credited, "purchaseId").select(*ATTRIBUTION_COLUMNS)
 
 
-def session_credits(clickstream: DataFrame) -> DataFrame:
+def session_credits(clickstream: DataFrame, keep_user: bool = False) -> DataFrame:
     """(purchaseId, sessionId, campaignId, channelId) per distinct referencing event whose
-    session was opened by a touch."""
+    session was opened by a touch; with ``keep_user`` also the ``userId``."""
     events = sessionized_events(clickstream, with_ids=True)
     opens = (events.where((F.col("eventType") == "app_open") & F.col("sessionId").isNotNull() & is_touch())
              .select("sessionId", "campaignId", "channelId"))
     refs = (events.where(is_purchase_reference() & F.col("sessionId").isNotNull())
-            .select("sessionId", "purchaseId"))
+            .select("sessionId", "purchaseId", *(["userId"] if keep_user else [])))
     return refs.join(opens, "sessionId")
 
 
