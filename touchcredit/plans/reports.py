@@ -203,6 +203,13 @@ def session_top_channels(spark, data_dir):
     return metrics.top_channels(session_attribution(spark, data_dir), count="sessions")
 
 
+def confirmation_propensity(spark, data_dir):
+    """Confirmation probability of held-out purchases, learnt from the others."""
+    from touchcredit.operators.propensity import confirmation_propensity as fit_and_score
+    p, c = purchases(spark, data_dir), clickstream(spark, data_dir)
+    return fit_and_score(attr.attribute_all_touches(p, c))
+
+
 def attribution_model_comparison(spark, data_dir):
     p, c = purchases(spark, data_dir), clickstream(spark, data_dir)
     all_touch = rollups.all_touches_campaign_revenue(p, c).select(
