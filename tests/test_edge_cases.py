@@ -146,3 +146,18 @@ def test_empty_inputs_keep_schema(spark):
     assert metrics.top_campaigns(empty).count() == 0
     assert metrics.top_campaigns(empty).columns == ["campaignId", "billingSum", "rank"]
     assert metrics.top_channels(empty).columns == ["campaignId", "channelId", "sessionNum"]
+
+
+def test_raw_csv_exports_feed_the_attribution_job(spark, tmp_dir, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.001")
+    from touchcredit.plans import reports
+    clicks, raw = reports.clickstream(spark, d), reports.raw_purchases(spark, d)
+    clicks.write.options(header="true", escape='"', compression="gzip",
+                         timestampFormat=tables.CSV_TIMESTAMP_FORMAT).csv(f"{tmp_dir}/clicks")
+    raw.write.options(header="true", escape='"', compression="gzip").csv(f"{tmp_dir}/purchases")
+    from_csv = jobs.attribution_job(spark, tables.read_clickstream_csv(spark, f"{tmp_dir}/clicks"),
+                                    tables.read_purchases_csv(spark, f"{tmp_dir}/purchases"),
+                                    f"{tmp_dir}/out")
+    from_parquet = attr.attribute_all_touches(conform_purchases(raw), clicks)
+    assert as_set(from_csv) == as_set(from_parquet)
