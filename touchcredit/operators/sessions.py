@@ -123,23 +123,22 @@ def sessionize_clickstream(clickstream: DataFrame,
 def session_summary(clickstream: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per session: user, start, end, distinct events, closed, opening touch, purchases."""
     events = sessionized_events(clickstream, with_ids=True, bucket_seconds=bucket_seconds)
-    is_open = F.col("eventType") == "app_open"
-    opening = F.when(is_open & (F.col("eventId") == F.col("sessionId")),
-                     F.struct(F.col("eventTime"),
-                              F.when(is_touch(), F.col("campaignId")).alias("campaignId"),
-                              F.when(is_touch(), F.col("channelId")).alias("channelId")))
-    per_session = (events.where(F.col("sessionId").isNotNull())
-                   .groupBy("sessionId")
-                   .agg(F.first("userId").alias("userId"),
-                        F.max(opening).alias("open"),
-                        F.max("eventTime").alias("sessionEnd"),
+    opening = F.when((F.col("eventType") == "app_open") & (F.col("eventId") == F.col("sessionId")), F.lit(True))
+    in_session = events.where(F.col("sessionId").isNotNull())
+    # Numbers per session come from a hash aggregate; the opening touch (one
+    # row per session, the open event itself) is joined on the session id.
+    per_session = (in_session.groupBy("sessionId", "userId")
+                   .agg(F.max("eventTime").alias("sessionEnd"),
                         F.count(F.lit(1)).alias("events"),
                         F.max(F.col("eventType") == "app_close").alias("closed"),
                         F.count_distinct("purchaseId").alias("purchaseRefs")))
-    return per_session.select("sessionId", "userId", F.col("open.eventTime").alias("sessionStart"),
-                              "sessionEnd", "events", "closed",
-                              F.col("open.campaignId").alias("campaignId"),
-                              F.col("open.channelId").alias("channelId"), "purchaseRefs")
+    openers = (in_session.where(opening.isNotNull())
+               .select("sessionId", F.col("eventTime").alias("sessionStart"),
+                       F.when(is_touch(), F.col("campaignId")).alias("campaignId"),
+                       F.when(is_touch(), F.col("channelId")).alias("channelId")))
+    return per_session.join(openers, "sessionId").select(
+        "sessionId", "userId", "sessionStart", "sessionEnd", "events", "closed",
+        "campaignId", "channelId", "purchaseRefs")
 
 
 def session_conversion_by_channel(summary: DataFrame) -> DataFrame:
@@ -164,8 +163,10 @@ def session_openings(clickstream: DataFrame) -> DataFrame:
     A session exists for every distinct ``app_open`` event with a time, and
     its id is that event's id, so no ordering is needed to list them.
     """
+    # Copies of an event are identical rows, so a distinct on (eventId,
+    # attributes) keeps one row per open event with a hash aggregate.
     opens = (clickstream.where((F.col("eventType") == "app_open") & F.col("eventTime").isNotNull())
-             .select("eventId", "attributes").dropDuplicates(["eventId"]))
+             .select("eventId", "attributes").distinct())
     ids = with_attribute_ids(opens).where(is_touch())
     return ids.select(F.col("eventId").alias("sessionId"), "campaignId", "channelId")
 
