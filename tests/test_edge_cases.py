@@ -11,7 +11,7 @@ from touchcredit.operators.periods import in_period
 from touchcredit.operators.purchases import conform_purchases, invalid_purchase_rows
 from touchcredit.plans import jobs
 from touchcredit.sources import tables
-from tests.rows import as_set, attribution, attrs, clickstream, raw_purchases, ts
+from tests.rows import as_set, attribution, attrs, clickstream, raw_purchases
 
 
 def test_attribute_parsing_edge_inputs(spark):
