@@ -161,3 +161,15 @@ def test_raw_csv_exports_feed_the_attribution_job(spark, tmp_dir, data_root):
                                     f"{tmp_dir}/out")
     from_parquet = attr.attribute_all_touches(conform_purchases(raw), clicks)
     assert as_set(from_csv) == as_set(from_parquet)
+
+
+def test_attribute_map_agrees_with_struct_parse(spark):
+    from touchcredit.functions.attributes import attribute_lookup, attribute_map
+    # Made-up attribute texts, including a truncated one.
+    texts = ["{'campaign_id': 7, 'channel_id': 'Search Ads', 'query': 'x'}", '{"purchase_id": "p"}',
+             "{'campaign_id': 33, 'channel_", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "attributes string")
+    mapped = df.select(*[attribute_lookup(attribute_map("attributes"), k).alias(c) for k, c in
+                         (("campaign_id", "campaignId"), ("channel_id", "channelId"), ("purchase_id", "purchaseId"))])
+    parsed = with_attribute_ids(df).select("campaignId", "channelId", "purchaseId")
+    assert as_set(mapped) == as_set(parsed)

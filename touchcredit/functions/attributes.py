@@ -69,3 +69,15 @@ def is_touch(campaign: Column | str = "campaignId", channel: Column | str = "cha
 def is_purchase_reference(purchase: Column | str = "purchaseId") -> Column:
     """True when an event carries a purchase id."""
     return (F.col(purchase) if isinstance(purchase, str) else purchase).isNotNull()
+
+
+def attribute_map(attributes: Column | str = "attributes") -> Column:
+    """All attributes as a ``map<string,string>`` (numbers as text); null for
+    empty, null or malformed text.  For ad-hoc keys beyond the three ids."""
+    return F.from_json(attributes, "map<string,string>", {"allowSingleQuotes": "true"})
+
+
+def attribute_lookup(attributes_map: Column | str, key: str) -> Column:
+    """The value of ``key`` in an attribute map, null when the map is null or lacks it."""
+    m = F.col(attributes_map) if isinstance(attributes_map, str) else attributes_map
+    return F.when(F.map_contains_key(m, F.lit(key)), m[key])
