@@ -2,7 +2,7 @@
 
 Copies: the source re-delivers events, and rows that share an ``eventId`` are
 copies of one event.  Operators that count events deduplicate on ``eventId``;
-the attribution operators keep copies, as the reference behaviour does.
+the all-touches attribution keeps copies, since each delivered row counts.
 """
 
 from __future__ import annotations
