@@ -287,7 +287,7 @@ def clean_block(value: dict, length: int) -> list[tuple]:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text",
-                   block_bytes: int = 1 << 21) -> DataFrame:
+                   block_bytes: int = 1 << 20) -> DataFrame:
     """(doc_id, n_bytes, kept, spans): every text's UTF-8 bytes without repeats of ``length`` bytes or more.
 
     ``spans`` lists the removed runs by first byte and byte after the last.
