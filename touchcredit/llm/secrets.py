@@ -63,8 +63,8 @@ def _with_bytes(text: str, first: Sequence[int], last: Sequence[int], pieces: li
         except UnicodeDecodeError:
             continue
         out += [text[at:a], plain]
-        starts += first[at:a] + [first[a]] * len(plain)
-        ends += last[at:a] + [last[b - 1]] * len(plain)
+        starts += [*first[at:a], *[first[a]] * len(plain)]
+        ends += [*last[at:a], *[last[b - 1]] * len(plain)]
         at = b
     if not out:
         return None
