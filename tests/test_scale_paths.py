@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from touchcredit.functions.attributes import is_touch, with_attribute_ids
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import metrics, rollups, sessions, user_sets
-from touchcredit.operators.skew import SkewPolicy, hot_keys, salted_join
+from touchcredit.operators.skew import heavy_keys, salted_join
 from touchcredit.plans import reports
+from touchcredit.streaming import jobs
 from tests.frames import multiset_diff, spark_rows
 
 
@@ -17,24 +18,42 @@ def _inputs(spark, data_root):
     return reports.purchases(spark, d), reports.clickstream(spark, d)
 
 
-def test_salted_fanout_join_equals_plain_join(spark, data_root):
+def test_split_fanout_join_equals_plain_join(spark, data_root):
     purchases, clicks = _inputs(spark, data_root)
-    tiny = SkewPolicy(rows_per_salt=50, max_salts=16, max_hot_keys=20)
-    assert hot_keys(clicks.select("userId"), "userId", tiny).count() == 20
-    salted = attr.attribute_all_touches(purchases, clicks, policy=tiny)
+    split = attr.attribute_all_touches(purchases, clicks, pairs_per_part=3)
     matched = attr.matched_purchases(purchases, clicks)
     touches = (with_attribute_ids(clicks.select("userId", "attributes")).where(is_touch())
                .select("userId", "campaignId", "channelId"))
     plain = matched.join(touches, "userId").select(
         *attr.PURCHASE_COLUMNS, F.col("userId").alias("sessionId"), "campaignId", "channelId")
-    assert multiset_diff(spark_rows(salted), spark_rows(plain)) == ""
+    assert multiset_diff(spark_rows(split), spark_rows(plain)) == ""
 
 
-def test_salted_join_keeps_key_once(spark):
-    wide = spark.createDataFrame([("k", str(i)) for i in range(40)] + [("j", "x")], "key string, id string")
-    narrow = spark.createDataFrame([("k", 1), ("k", 2), ("j", 3)], "key string, v int")
-    out = salted_join(wide, narrow, "key", ["id"], policy=SkewPolicy(rows_per_salt=5, max_salts=4))
-    assert out.columns == ["key", "id", "v"] and out.count() == 81
+def test_key_with_few_rows_but_many_pairs_is_split(spark):
+    left = spark.createDataFrame([("k", str(i)) for i in range(40)] + [("j", "x"), (None, "y")], "key string, id string")
+    right = spark.createDataFrame([("k", i) for i in range(40)] + [("k", 1), ("j", 3)], "key string, v int")
+    assert [tuple(r) for r in heavy_keys(left, right, "key", 100).collect()] == [("k", 5)]
+    out = salted_join(left, right, "key", 100)
+    assert out.columns == ["key", "id", "v"]
+    assert multiset_diff(spark_rows(out), spark_rows(left.join(right, "key"))) == ""
+
+
+def test_campaign_revenue_beyond_a_single_amount_ranks(spark):
+    touch, buy = '{"campaign_id": "1", "channel_id": "c"}', '{"purchase_id": "p"}'
+    clicks = spark.createDataFrame([("u", f"t{i}", touch) for i in range(30)] + [("u", "b", buy)],
+                                   "userId string, eventId string, attributes string")
+    purchases = spark.createDataFrame([("p", 4e11, True)], "purchaseId string, billingCost double, isConfirmed boolean")
+    clicks = clicks.withColumn("eventTime", F.lit(None).cast("timestamp"))
+    purchases = purchases.withColumn("purchaseTime", F.lit(None).cast("timestamp"))
+    assert rollups.all_touches_top_campaigns(purchases, clicks).first()["billingSum"] == 1.2e13
+
+
+def test_batch_that_runs_again_replaces_its_rows(spark, data_root, tmp_dir):
+    _, clicks = _inputs(spark, data_root)
+    log, out = f"{tmp_dir}/log", f"{tmp_dir}/out"
+    for batch_id in (0, 0):
+        jobs._recompute_buckets(spark, log, out, clicks, batch_id, lambda history: history)
+    assert spark.read.parquet(out).where("live").count() == clicks.count()
 
 
 def test_rollups_equal_metrics_over_materialised_attribution(spark, data_root):

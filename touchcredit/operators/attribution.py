@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.operators.clickstream import purchase_refs
 from touchcredit.operators.sessions import sessionized_events
-from touchcredit.operators.skew import DEFAULT_POLICY, SkewPolicy, salted_join
+from touchcredit.operators.skew import PAIRS_PER_PART, salted_join
 
 PURCHASE_COLUMNS = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
 ATTRIBUTION_COLUMNS = PURCHASE_COLUMNS + ["sessionId", "campaignId", "channelId"]
@@ -39,18 +39,17 @@ def matched_purchases(purchases: DataFrame, clickstream: DataFrame) -> DataFrame
 
 
 def attribute_all_touches(purchases: DataFrame, clickstream: DataFrame,
-                          policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                          pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """All-touches attribution: one row per (record, reference, touch of the same user).
 
-    The fan-out join on ``userId`` splits hot users over several tasks (see
-    :mod:`touchcredit.operators.skew`); which users are hot is decided from a
-    one-column scan of the clickstream.
+    The fan-out join on ``userId`` splits users with more than
+    ``pairs_per_part`` rows of output over several tasks (see
+    :mod:`touchcredit.operators.skew`).
     """
     matched = matched_purchases(purchases, clickstream)
     touches = with_attribute_ids(clickstream.select("userId", "eventId", "attributes")).where(is_touch())
     pairs = salted_join(touches.select("userId", "eventId", "campaignId", "channelId"), matched,
-                        "userId", salt_by=["eventId"], weights=clickstream.select("userId"),
-                        policy=policy)
+                        "userId", pairs_per_part)
     return pairs.select(*PURCHASE_COLUMNS, F.col("userId").alias("sessionId"), "campaignId", "channelId")
 
 

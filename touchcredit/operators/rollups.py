@@ -67,7 +67,7 @@ def all_touches_campaign_revenue(purchases: DataFrame, clickstream: DataFrame,
                          F.sum(F.col("confirmedCost") * n).alias("cost")))
     return (per_campaign.where(F.col("confirmedRows") > 0)
             .select("campaignId",
-                    F.when(F.col("billed") > 0, F.col("cost")).cast(MONEY).alias("revenueExact"))
+                    F.when(F.col("billed") > 0, F.col("cost")).alias("revenueExact"))
             .withColumn("billingSum", F.col("revenueExact").cast("double")))
 
 

@@ -1,74 +1,42 @@
 """Splitting hot keys of a fan-out join.
 
-One user (a shared demo account) owns about a tenth of the clickstream, and
-any key may own far more.  A plain equi-join on such a key sends all of its
-rows, and all the pairs they produce, to one task.  ``salted_join`` finds the
-heaviest keys, spreads the rows of each hot key of the wide side over several
-salt buckets and copies the matching narrow-side rows into every bucket, so
-the pairs of a hot key are produced by many tasks.
-
-The hot-key list is the top ``max_hot_keys`` keys by row count, so its size is
-bounded no matter how the data grows; only that bounded list is broadcast.
-Cold keys get salt 0 and join exactly as before.
+One user may own any share of both sides of a join.  A plain equi-join sends
+all rows of such a key, and all the pairs they produce, to one task.
+``salted_join`` counts each key's pairs first.  A key with more than
+``pairs_per_part`` is laid out as a grid: each side's rows are dealt over the
+grid's rows or columns and copied across the other direction, so that every
+pair meets in exactly one cell and each cell is a task's worth of work.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When and how far to split a hot key.
-
-    ``rows_per_salt``: rows of a key per salt bucket; a key is hot when it has
-    at least this many rows.  ``max_salts``: most buckets for one key.
-    ``max_hot_keys``: most keys treated as hot (bounds the broadcast list).
-    """
-
-    rows_per_salt: int = 200_000
-    max_salts: int = 2048
-    max_hot_keys: int = 1024
+PAIRS_PER_PART = 5_000_000
 
 
-DEFAULT_POLICY = SkewPolicy()
+def heavy_keys(left: DataFrame, right: DataFrame, key: str, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
+    """(key, __side) of every key with more than ``pairs_per_part`` pairs; its grid has ``__side`` squared cells."""
+    count = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
+    pairs = count(left, "__left").join(count(right, "__right"), key)
+    parts = F.col("__left") * F.col("__right") / F.lit(pairs_per_part)
+    return pairs.where(parts > 1).select(key, F.ceil(F.sqrt(parts)).cast("int").alias("__side"))
 
 
-def hot_keys(weights: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """(key, __salts) for the heaviest keys of ``weights``, at most ``max_hot_keys`` rows.
+def salted_join(left: DataFrame, right: DataFrame, key: str, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
+    """Inner equi-join on ``key`` with heavy keys split over many tasks.
 
-    ``weights`` holds one row per unit of work (for example one per event);
-    only its ``key`` column is read, so a Parquet scan reads one column.
+    The result has the columns of both sides, ``key`` once, exactly as
+    ``left.join(right, key)``.
     """
-    counts = weights.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = (counts.where(F.col("__rows") >= policy.rows_per_salt)
-           .orderBy(F.col("__rows").desc())
-           .limit(policy.max_hot_keys))
-    salts = F.least(F.lit(policy.max_salts),
-                    F.ceil(F.col("__rows") / F.lit(policy.rows_per_salt)).cast("int"))
-    return hot.select(F.col(key), salts.alias("__salts"))
+    heavy = heavy_keys(left, right, key, pairs_per_part)
 
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        side = F.coalesce(F.col("__side"), F.lit(1))
+        return (df.withColumn("__hash", F.xxhash64(*df.columns)).join(heavy, key, "left")
+                .withColumn(own, F.pmod(F.col("__hash"), side).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), side - 1))).drop("__side", "__hash"))
 
-def salted_join(wide: DataFrame, narrow: DataFrame, key: str, salt_by: list[str],
-                weights: DataFrame | None = None,
-                policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Inner equi-join of ``wide`` and ``narrow`` on ``key``, hot keys split by salt.
-
-    ``salt_by`` names wide-side columns whose hash picks a row's bucket (an
-    event id spreads well).  ``weights`` decides which keys are hot; by default
-    the wide side itself.  The result has the columns of both sides, ``key``
-    once, exactly as ``wide.join(narrow, key)``.
-    """
-    hot = F.broadcast(hot_keys(wide if weights is None else weights, key, policy))
-    salts = F.coalesce(F.col("__salts"), F.lit(1))
-    wide_s = (wide.join(hot, key, "left")
-              .withColumn("__salt", F.when(salts > 1, F.pmod(F.xxhash64(*salt_by), salts))
-                          .otherwise(F.lit(0)).cast("int"))
-              .drop("__salts"))
-    narrow_s = (narrow.join(hot, key, "left")
-                .withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-                .drop("__salts"))
-    return wide_s.join(narrow_s, [key, "__salt"]).drop("__salt")
+    cells = ["__row", "__column"]
+    return dealt(left, *cells).join(dealt(right, *reversed(cells)), [key, *cells]).drop(*cells)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
-from touchcredit.functions.parsing import parse_flag, utc_date
+from touchcredit.functions.parsing import parse_flag, parse_utc_time, utc_date
 
 # CSV options shared by every CSV read and write.  Whitespace is significant
 # (' Search Ads' is its own channel) and quotes inside values are doubled.
@@ -118,11 +118,15 @@ def read_attribution_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_clickstream_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw clickstream export (CSV with a header, possibly gzipped)."""
+    """Read a raw clickstream export (CSV with a header, possibly gzipped).
+
+    Times without an offset are UTC, whatever the session's time zone.
+    """
     text = read_csv_text(spark, path)
     return text.select(
         F.col("userId"), F.col("eventId"),
         F.coalesce(F.try_to_timestamp(F.col("eventTime"), F.lit(CSV_TIMESTAMP_FORMAT)),
+                   parse_utc_time("eventTime"),
                    F.try_to_timestamp(F.col("eventTime"))).alias("eventTime"),
         F.col("eventType"), F.col("attributes"),
     )

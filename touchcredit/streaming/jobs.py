@@ -133,13 +133,18 @@ def _user_bucket() -> F.Column:
     return F.pmod(F.xxhash64("userId"), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _recompute_buckets(spark: SparkSession, log: str, out: str, batch: DataFrame, compute) -> None:
-    """Append ``batch`` to the event log, then recompute the result of the buckets it touched."""
+def _recompute_buckets(spark: SparkSession, log: str, out: str, batch: DataFrame, batch_id: int,
+                       compute) -> None:
+    """Store ``batch`` in the event log, then recompute the result of the buckets it touched.
+
+    The log keeps each batch under its id, so a batch that is run again after
+    a stop replaces its own rows instead of adding them twice.
+    """
     rows = batch.select(*schemas.CLICKSTREAM.fieldNames()).withColumn("userBucket", _user_bucket())
-    rows.write.mode("append").partitionBy("userBucket").parquet(log)
+    rows.write.mode("overwrite").partitionBy("userBucket").parquet(f"{log}/batch={batch_id}")
     buckets = [r.userBucket for r in rows.select("userBucket").distinct().collect()]
     history = (spark.read.schema(schemas.with_field(schemas.CLICKSTREAM, "userBucket", T.IntegerType()))
-               .parquet(log).where(F.col("userBucket").isin(buckets)))
+               .parquet(log).drop("batch").where(F.col("userBucket").isin(buckets)))
     result = compute(history).withColumn("live", F.lit(True))
     # One placeholder row per touched bucket, so that a bucket whose result
     # became empty is still replaced by the dynamic overwrite.
@@ -158,7 +163,7 @@ def stream_sessions(stream: DataFrame, log: str, table: str, checkpoint: str, on
         return sessionize_clickstream(history).withColumn("userBucket", _user_bucket())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _recompute_buckets(batch.sparkSession, log, table, batch, compute)
+        _recompute_buckets(batch.sparkSession, log, table, batch, batch_id, compute)
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), once)
 
@@ -173,7 +178,7 @@ def stream_session_attribution(stream: DataFrame, purchases: DataFrame, log: str
                 .select(*ATTRIBUTION_COLUMNS, _user_bucket().alias("userBucket")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _recompute_buckets(batch.sparkSession, log, table, batch, compute)
+        _recompute_buckets(batch.sparkSession, log, table, batch, batch_id, compute)
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), once)
 
