@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.attributes import is_touch, with_attribute_ids
 from touchcredit.operators.attribution import matched_purchases
-from touchcredit.operators.clickstream import count_where
+from touchcredit.operators.clickstream import count_where, purchase_refs
 from touchcredit.operators.metrics import MONEY, keep_group_max, rank_campaigns
 from touchcredit.operators.periods import in_period
 
@@ -114,3 +114,21 @@ def all_touches_fanout(purchases: DataFrame, clickstream: DataFrame) -> DataFram
                       .agg(F.count_distinct("campaignId", "channelId").alias("distinctTouches")))
     return counts.join(distinct_pairs, "purchaseId").select(
         "purchaseId", "attributionRows", "distinctTouches", "users")
+
+
+def all_touches_revenue_by_user(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:
+    """Per buyer: confirmed revenue credited over all touches, against what was billed.
+
+    ``billedRevenue`` counts each confirmed purchase record once, however often
+    the buyer referenced it; a record that the export repeats counts each time.
+    """
+    touches = user_touch_counts(clickstream).groupBy("userId").agg(F.sum("touches").alias("touches"))
+    credited = user_purchase_totals(purchases, clickstream).where(F.col("confirmedRows") > 0)
+    buyers = purchase_refs(clickstream).select("purchaseId", "userId").distinct()
+    billed = (purchases.where("isConfirmed").join(buyers, "purchaseId")
+              .groupBy("userId").agg(F.sum(F.col("billingCost").cast(MONEY)).alias("billed")))
+    revenue = F.col("confirmedCost") * F.col("touches")
+    return credited.join(touches, "userId").join(billed, "userId").select(
+        "userId", (F.col("touches") * F.col("confirmedRows")).alias("attributionRows"),
+        revenue.cast("double").alias("creditedRevenue"), F.col("billed").cast("double").alias("billedRevenue"),
+        (revenue - F.col("billed")).cast("double").alias("inflatedBy"))

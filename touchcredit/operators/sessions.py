@@ -187,3 +187,15 @@ def user_activity_profile(clickstream: DataFrame) -> DataFrame:
                  count_where(is_purchase_reference()).alias("references"),
                  F.min("eventTime").alias("firstEvent"),
                  F.max("eventTime").alias("lastEvent")))
+
+
+def session_length_distribution(summary: DataFrame) -> DataFrame:
+    """Per campaign and channel: touch-opened sessions and quartiles of their duration in seconds.
+
+    The quartiles are durations that occur, within 0.01 % of the exact rank.
+    """
+    seconds = (F.unix_micros("sessionEnd") - F.unix_micros("sessionStart")) / F.lit(1e6)
+    quartiles = F.percentile_approx(seconds, [0.25, 0.5, 0.75], 10_000)
+    return (summary.where(F.col("campaignId").isNotNull()).groupBy("campaignId", "channelId")
+            .agg(F.count(F.lit(1)).alias("sessions"), quartiles.alias("q"))
+            .select("campaignId", "channelId", "sessions", *[F.col("q")[i].alias(f"p{25 * (i + 1)}") for i in range(3)]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
-from touchcredit.operators import approx, attribution as attr, clickstream as cs, metrics, rollups
+from touchcredit.operators import approx, attribution as attr, channels, clickstream as cs, metrics, rollups
 from touchcredit.operators import purchases as pur, sessions, user_sets
 from touchcredit.operators.compare import table_diff
 from touchcredit.operators.periods import attribution_in_period as _in_period
@@ -87,6 +87,14 @@ def session_summary(spark, data_dir):
     return sessions.session_summary(clickstream(spark, data_dir))
 
 
+def session_length_distribution(spark, data_dir):
+    return sessions.session_length_distribution(session_summary(spark, data_dir))
+
+
+def channel_spelling_map(spark, data_dir):
+    return channels.channel_spelling_map(clickstream(spark, data_dir))
+
+
 def session_conversion_by_channel(spark, data_dir):
     return sessions.session_conversion_by_channel(session_summary(spark, data_dir))
 
@@ -181,6 +189,10 @@ def raw_top_campaigns(spark, data_dir):
     return rollups.all_touches_top_campaigns(purchases(spark, data_dir), clickstream(spark, data_dir))
 
 
+def all_touches_revenue_by_user(spark, data_dir):
+    return rollups.all_touches_revenue_by_user(purchases(spark, data_dir), clickstream(spark, data_dir))
+
+
 def raw_top_channels(spark, data_dir):
     return rollups.all_touches_top_channels(purchases(spark, data_dir), clickstream(spark, data_dir))
 
