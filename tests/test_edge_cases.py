@@ -126,7 +126,8 @@ def test_touch_outside_period_still_counts(spark):
 def test_csv_round_trip_keeps_text_times_and_nulls(spark, tmp_dir):
     rows = [("007", "2020-09-01 10:00:00.000001", 0.1, True, "s1", "007", " Search Ads"),
             ("p2", None, None, None, "s2", None, "Partner Réseau"),
-            ("p3", "2020-09-01 10:00:00", 0.0, False, "s3", "", 'say "hi", ok')]
+            ("p3", "2020-09-01 10:00:00", 0.0, False, "s3", "", 'say "hi", ok'),
+            ("p4", "2020-09-01 10:00:00", 0.0, False, "s\\n4", "a\r\nb\\", "\\s\n\\\\r")]
     df = attribution(spark, rows)
     tables.write_csv(df, f"{tmp_dir}/csv")
     back = tables.read_attribution_csv(spark, f"{tmp_dir}/csv")
@@ -173,3 +174,16 @@ def test_attribute_map_agrees_with_struct_parse(spark):
                          (("campaign_id", "campaignId"), ("channel_id", "channelId"), ("purchase_id", "purchaseId"))])
     parsed = with_attribute_ids(df).select("campaignId", "channelId", "purchaseId")
     assert as_set(mapped) == as_set(parsed)
+
+
+def test_attributes_are_one_object_with_literal_numbers(spark):
+    # Made-up attribute texts: number forms, trailing text, blanks.
+    cases = {'{"campaign_id": 1.50, "note": "a, \'campaign_id\': 2.5, b"}': ("1.50", False),
+             "{'campaign_id': 1e3}": ("1e3", False), '{"campaign_id": -0.0 , "x": [1, 2]}': ("-0.0", False),
+             '{"campaign_id": 332}': ("332", False), "{}": (None, False), ' {"campaign_id": "a"} ': ("a", False),
+             '{"campaign_id": 7} more': (None, True), '{"campaign_id": 7} {"campaign_id": 8}': (None, True),
+             '{"campaign_id": 7}, {"campaign_id": 8}': (None, True), '{"campaign_id": 7}]': (None, True),
+             "   ": (None, True), "5": (None, True), "[1]": (None, True), "": (None, False), None: (None, False)}
+    df = spark.createDataFrame([(t,) for t in cases], "attributes string")
+    rows = with_attribute_ids(df, keep_attributes=True, readability=True).collect()
+    assert {r.attributes: (r.campaignId, bool(r.unreadable)) for r in rows} == cases

@@ -1,7 +1,7 @@
 """Column expressions: attribute extraction, text parsing and UTC dates."""
 
 from touchcredit.functions.attributes import (
-    attribute_fields,
+    attribute_elements,
     is_purchase_reference,
     is_touch,
     with_attribute_ids,

@@ -1,14 +1,15 @@
 """Reading the JSON ``attributes`` of clickstream events.
 
 Only three keys matter: ``campaign_id``, ``channel_id`` and ``purchase_id``.
-The JSON is parsed once per row with ``from_json`` into a struct of those three
-keys (plus the corrupt-record slot), which keeps the work JVM-side and inside
-whole-stage code generation:
+The JSON is parsed with ``from_json`` into a struct of those three keys, which
+keeps the work JVM-side and inside whole-stage code generation:
 
 * strings may use single or double quotes (Spark's JSON reader allows both);
-* numbers come back as their text (``332`` gives ``'332'``);
+* numbers come back as their literal text (``332`` gives ``'332'``, ``1.50``
+  gives ``'1.50'``);
 * key names match exactly, so ``Campaign_ID`` is not ``campaign_id``;
-* a missing key, a JSON null, and empty, null or malformed text give null.
+* a missing key, a JSON null, and empty, null or malformed text give null;
+  so does text that holds anything after its one JSON object.
 
 An event is a *touch* when both campaign and channel ids are present, and a
 *purchase reference* when a purchase id is present, whatever its event type.
@@ -19,21 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Field names inside the parsed struct.
-_CORRUPT = "_unreadable"
-_ATTRIBUTE_STRUCT = (
-    f"campaign_id string, channel_id string, purchase_id string, {_CORRUPT} string"
-)
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "true",
-}
+# The text is read as the first of two array elements; the second is an end
+# mark.  Spark's reader ignores what follows a complete value, so only a text
+# that is exactly one value leaves the mark in second and last place.
+_END = "_end"
+_ELEMENTS = f"array<struct<campaign_id string, channel_id string, purchase_id string, {_END} string>>"
 
+# An id written as a number with a fraction or exponent.  It is put in the
+# quotes of its key before parsing, since the reader would print it anew.
+_FRACTION_ID = (r"""(["'])(campaign_id|channel_id|purchase_id)\1(\s*:\s*)"""
+                r"""(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])""")
 
-def attribute_fields(attributes: Column | str = "attributes") -> Column:
-    """Parse ``attributes`` into a struct of the three ids and a corrupt-text slot."""
-    return F.from_json(attributes, _ATTRIBUTE_STRUCT, _JSON_OPTIONS)
+
+def attribute_elements(attributes: Column | str = "attributes") -> Column:
+    """Parse ``attributes`` into an array: the struct of the three ids, then the end mark."""
+    text = F.regexp_replace(attributes, _FRACTION_ID, "$1$2$1$3$1$4$1")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), _ELEMENTS,
+                       {"allowSingleQuotes": "true"})
 
 
 def with_attribute_ids(df: DataFrame, attributes: str = "attributes",
@@ -44,17 +47,19 @@ def with_attribute_ids(df: DataFrame, attributes: str = "attributes",
     non-null, non-empty and not one JSON object.
     """
     parsed = "__attrs"
-    out = df.withColumn(parsed, attribute_fields(F.col(attributes)))
+    out = df.withColumn(parsed, attribute_elements(F.col(attributes)))
+    # Null where the text is not one JSON object.
+    ids = F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull(), F.get(parsed, F.lit(0)))
     cols = [c for c in df.columns if keep_attributes or c != attributes]
     extra = [
-        F.col(f"{parsed}.campaign_id").alias("campaignId"),
-        F.col(f"{parsed}.channel_id").alias("channelId"),
-        F.col(f"{parsed}.purchase_id").alias("purchaseId"),
+        ids["campaign_id"].alias("campaignId"),
+        ids["channel_id"].alias("channelId"),
+        ids["purchase_id"].alias("purchaseId"),
     ]
     if readability:
         extra.append(
             (F.col(attributes).isNotNull() & (F.col(attributes) != "")
-             & F.col(f"{parsed}.{_CORRUPT}").isNotNull()).alias("unreadable")
+             & ids.isNull()).alias("unreadable")
         )
     return out.select(*cols, *extra)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.operators.clickstream import purchase_refs
-from touchcredit.operators.sessions import sessionized_events
+from touchcredit.operators.sessions import session_openings, sessionized_events
 from touchcredit.operators.skew import PAIRS_PER_PART, salted_join
 
 PURCHASE_COLUMNS = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
@@ -90,11 +90,9 @@ def session_credits(clickstream: DataFrame, keep_user: bool = False) -> DataFram
     """(purchaseId, sessionId, campaignId, channelId) per distinct referencing event whose
     session was opened by a touch; with ``keep_user`` also the ``userId``."""
     events = sessionized_events(clickstream, with_ids=True)
-    opens = (events.where((F.col("eventType") == "app_open") & F.col("sessionId").isNotNull() & is_touch())
-             .select("sessionId", "campaignId", "channelId"))
     refs = (events.where(is_purchase_reference() & F.col("sessionId").isNotNull())
             .select("sessionId", "purchaseId", *(["userId"] if keep_user else [])))
-    return refs.join(opens, "sessionId")
+    return refs.join(session_openings(clickstream), "sessionId")
 
 
 def attribute_by_session(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:

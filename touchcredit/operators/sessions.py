@@ -108,9 +108,12 @@ def assign_sessions(rows: DataFrame, columns: list[str],
 def sessionized_events(clickstream: DataFrame, with_ids: bool = False,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Distinct events with ``sessionId`` and ``copies``; with ``with_ids`` also the attribute ids."""
-    cols = ["userId", "eventId", "eventTime", "eventType"] + (["attributes"] if with_ids else [])
-    events = assign_sessions(clickstream, cols, bucket_seconds)
-    return with_attribute_ids(events) if with_ids else events
+    cols = ["userId", "eventId", "eventTime", "eventType"]
+    if with_ids:
+        # The ids are read first, so that the long attributes text is never shuffled.
+        clickstream = with_attribute_ids(clickstream.select(*cols, "attributes"))
+        cols = clickstream.columns
+    return assign_sessions(clickstream, cols, bucket_seconds)
 
 
 def sessionize_clickstream(clickstream: DataFrame,
@@ -163,12 +166,12 @@ def session_openings(clickstream: DataFrame) -> DataFrame:
     A session exists for every distinct ``app_open`` event with a time, and
     its id is that event's id, so no ordering is needed to list them.
     """
-    # Copies of an event are identical rows, so a distinct on (eventId,
-    # attributes) keeps one row per open event with a hash aggregate.
+    # Copies of an event are identical rows, so a distinct keeps one row per
+    # open event with a hash aggregate.
     opens = (clickstream.where((F.col("eventType") == "app_open") & F.col("eventTime").isNotNull())
-             .select("eventId", "attributes").distinct())
+             .select("eventId", "attributes"))
     ids = with_attribute_ids(opens).where(is_touch())
-    return ids.select(F.col("eventId").alias("sessionId"), "campaignId", "channelId")
+    return ids.select(F.col("eventId").alias("sessionId"), "campaignId", "channelId").distinct()
 
 
 def user_activity_profile(clickstream: DataFrame) -> DataFrame:
@@ -177,8 +180,8 @@ def user_activity_profile(clickstream: DataFrame) -> DataFrame:
     Every session is opened by a distinct timed ``app_open`` of its user, so
     sessions are counted from the distinct events without sessionizing.
     """
-    cols = ["userId", "eventId", "eventTime", "eventType", "attributes"]
-    events = with_attribute_ids(_distinct_events(clickstream.select(*cols), cols))
+    rows = with_attribute_ids(clickstream.select("userId", "eventId", "eventTime", "eventType", "attributes"))
+    events = _distinct_events(rows, rows.columns)
     opens = (F.col("eventType") == "app_open") & F.col("eventTime").isNotNull()
     return (events.groupBy("userId")
             .agg(F.count(F.lit(1)).alias("events"),

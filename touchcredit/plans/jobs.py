@@ -51,15 +51,19 @@ def check_format(fmt: str) -> str:
 
 
 def attribution_job(spark: SparkSession, clickstream: DataFrame, raw_purchases: DataFrame,
-                    parquet_out: str, csv_out: str | None = None) -> DataFrame:
+                    parquet_out: str, csv_out: str | None = None,
+                    by_purchase: bool = False) -> DataFrame:
     """All-touches attribution from raw inputs, stored as Parquet (and CSV).
 
+    With ``by_purchase`` the rows are stored and returned sorted by purchase id.
     The attribution is computed once: the CSV copy is written from the stored
     Parquet, not by running the joins again.
     """
     result = attr.attribute_all_touches(conform_purchases(raw_purchases), clickstream)
-    tables.write_parquet(result, parquet_out)
+    tables.write_parquet(result.orderBy("purchaseId") if by_purchase else result, parquet_out)
     stored = tables.read_attribution(spark, parquet_out)
+    if by_purchase:
+        stored = stored.orderBy("purchaseId")
     if csv_out is not None:
         tables.write_csv(stored, csv_out)
     return stored

@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,9 +67,28 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 # ------------------------------------------------------------------------- CSV
 
+# Line breaks inside a text are written as these marks, so that every row is one
+# line and the files can be read in parts.  A backslash has a mark of its own;
+# it comes first on writing and last on reading.
+_LINE_MARKS = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV files with a header, one row a line, replacing earlier output.
+
+    In texts, a line feed is written as ``\\n``, a carriage return as ``\\r``
+    and a backslash as ``\\s``; ``read_attribution_csv`` restores them.
+    """
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def marked(name: str) -> Column:
+        c = F.col(name)
+        for char, mark in _LINE_MARKS:
+            c = F.replace(c, F.lit(char), F.lit(mark))
+        return c.alias(name)
+
+    (df.select(*[marked(c) if c in texts else F.col(c) for c in df.columns])
+       .write.mode("overwrite").options(**_CSV_OPTIONS).csv(path))
 
 
 # On read, Spark turns a quoted empty field into the same value as an unquoted
@@ -78,14 +97,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header, every column as text, named by the header.
 
     Null fields (written as nothing) read as null and empty strings (written
-    as "") read as ''.
+    as "") read as ''.  With ``multi_line`` quoted fields may hold line breaks,
+    and each file is read by one task, as gzipped files always are.
     """
     df = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
-          .option("emptyValue", _EMPTY_MARK).csv(path))
+          .option("emptyValue", _EMPTY_MARK).option("multiLine", multi_line).csv(path))
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                        for c in df.columns])
 
@@ -103,7 +123,10 @@ def _typed_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
             c = parse_flag(c)
         elif isinstance(f.dataType, T.DateType):
             c = F.try_to_date(c, F.lit("yyyy-MM-dd"))
-        elif not isinstance(f.dataType, T.StringType):
+        elif isinstance(f.dataType, T.StringType):
+            for char, mark in reversed(_LINE_MARKS):
+                c = F.replace(c, F.lit(mark), F.lit(char))
+        else:
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -122,7 +145,7 @@ def read_clickstream_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Times without an offset are UTC, whatever the session's time zone.
     """
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, multi_line=True)
     return text.select(
         F.col("userId"), F.col("eventId"),
         F.coalesce(F.try_to_timestamp(F.col("eventTime"), F.lit(CSV_TIMESTAMP_FORMAT)),
@@ -134,7 +157,7 @@ def read_clickstream_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw billing export (CSV with a header), every field as text."""
-    return read_csv_text(spark, path).select(*[f.name for f in schemas.RAW_PURCHASES])
+    return read_csv_text(spark, path, multi_line=True).select(*[f.name for f in schemas.RAW_PURCHASES])
 
 
 # ------------------------------------------------------- date-partitioned data
