@@ -1,30 +1,42 @@
-"""The confirmation model scores every held-out purchase and beats a constant guess."""
+"""The confirmation model learns from past purchases and beats a constant guess on new ones."""
 
 import math
-import os
 
-from pyspark.sql import functions as F
+from tests.rows import attrs, clickstream, raw_purchases
+from touchcredit.operators.propensity import confirmation_propensity
+from touchcredit.operators.purchases import conform_purchases
 
-from touchcredit.operators import attribution as attr
-from touchcredit.operators.propensity import confirmation_propensity, labelled_purchases
-from touchcredit.plans import reports
 
+def made_up(spark, n, flag):
+    """``n`` purchases, a minute apart, by users who touched campaign 0 or 1."""
+    events, records = [], []
+    for i in range(n):
+        at = f"2020-09-{1 + i // 1440:02d} {i // 60 % 24:02d}:{i % 60:02d}:00"
+        events += [(f"u{i}", f"t{i}", "app_open", at, attrs(str(i % 2), "web")),
+                   (f"u{i}", f"r{i}", "purchase", at, attrs(purchase=f"p{i}"))]
+        records.append((f"p{i}", at, "10.0", flag(i)))
+    return conform_purchases(raw_purchases(spark, records)), clickstream(spark, events)
 
-def test_held_out_scores(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    rows = attr.attribute_all_touches(reports.purchases(spark, d), reports.clickstream(spark, d))
-    labelled = labelled_purchases(rows)
-    scored = confirmation_propensity(rows)
-    held = labelled.where("heldOut").count()
-    out = scored.collect()
-    assert held > 0 and len(out) == held
-    assert all(0.0 <= r.confirmProbability <= 1.0 for r in out)
-    base = labelled.where(~F.col("heldOut")).agg(F.avg("label")).first()[0]
 
-    def log_loss(p, y):
-        p = min(max(p, 1e-9), 1 - 1e-9)
-        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
+def test_new_purchases_are_scored_better_than_by_a_constant(spark):
+    # Campaign 1 is confirmed nine times in ten, campaign 0 once in ten; every 50th flag is unknown.
+    def confirmed(i):
+        return (i // 2 % 10 != 0) == (i % 2 == 1)
 
-    model_loss = sum(log_loss(r.confirmProbability, float(r.isConfirmed)) for r in out) / len(out)
-    constant_loss = sum(log_loss(base, float(r.isConfirmed)) for r in out) / len(out)
-    assert model_loss <= constant_loss * 1.05
+    out = confirmation_propensity(*made_up(spark, 600, lambda i: "" if i % 50 == 7 else str(confirmed(i)))).collect()
+    ids = [int(r.purchaseId[1:]) for r in out]
+    unknown = {i for i in range(600) if i % 50 == 7}
+    new = [i for i in ids if i not in unknown]
+    assert len(ids) == len(set(ids)) and unknown <= set(ids)
+    assert min(new) > 400 and set(range(min(new), 600)) <= set(ids)
+    known = [r for r in out if r.isConfirmed is not None]
+    loss = -sum(math.log(r.confirmProbability if r.isConfirmed else 1 - r.confirmProbability) for r in known) / len(known)
+    share = sum(r.isConfirmed for r in known) / len(known)
+    constant = -(share * math.log(share) + (1 - share) * math.log(1 - share))
+    assert loss < 0.8 * constant
+
+
+def test_one_outcome_or_no_purchase_gives_no_prediction(spark):
+    out = confirmation_propensity(*made_up(spark, 20, lambda i: "True")).collect()
+    assert out and all(r.confirmProbability is None for r in out)
+    assert confirmation_propensity(*made_up(spark, 0, str)).count() == 0

@@ -1,76 +1,90 @@
-"""How likely a purchase is to be confirmed by billing, from its cost, campaign and channel.
-
-Training rows are the purchase records credited by all-touches attribution,
-one row per distinct (purchase record, campaign, channel), with a known
-confirmation flag and cost.  A logistic regression (Spark ML, trained across
-the cluster) uses log(1 + cost) and one-hot campaign and channel ids; ids not
-seen in training fall into an extra "unknown" slot.  Purchases are split into
-training and held-out sets by a hash of their id, so the split is stable
-across runs and a purchase never lands on both sides.
+"""How likely a purchase is to be confirmed by billing, from its cost, campaigns and channels.
+
+A logistic regression (Spark ML, trained across the cluster) learns from past
+purchases and scores new ones.  Each purchase is one row: its latest record,
+with the campaigns and channels its buyer touched.  Those are hashed into a
+fixed number of features, so no list of ids is gathered and unseen ids need no
+handling.  The rows are stored once, and every fit reads them from there.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD_OUT_SHARE_PERCENT = 20
+from touchcredit.operators.clickstream import campaign_touches, purchase_refs
+from touchcredit.workspace import new_folder
 
+REG_PARAMS = (0.01, 0.1, 1.0, 10.0)
+TOUCH_FEATURES = 4096
 
-def labelled_purchases(attribution: DataFrame) -> DataFrame:
-    """Distinct (purchase, campaign, channel) rows with a known flag and cost, and a split."""
-    rows = (attribution.where(F.col("isConfirmed").isNotNull() & F.col("billingCost").isNotNull())
-            .select("purchaseId", "billingCost", "isConfirmed", "campaignId", "channelId").distinct())
-    held_out = F.pmod(F.xxhash64("purchaseId"), F.lit(100)) < HELD_OUT_SHARE_PERCENT
-    return rows.withColumn("heldOut", held_out).withColumn("label", F.col("isConfirmed").cast("double"))
 
+def purchase_features(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:
+    """One row per credited purchase with a known cost and time, and its ``touches``.
 
-REG_PARAMS = (0.01, 0.1, 1.0)
+    A purchase with several records counts with its latest.  Where several
+    users refer to it, the buyer is the one with the smallest id.
+    """
+    latest = F.max(F.struct("purchaseTime", "billingCost", "isConfirmed")).alias("latest")
+    records = (purchases.where(F.col("purchaseTime").isNotNull() & F.col("billingCost").isNotNull())
+               .groupBy("purchaseId").agg(latest).select("purchaseId", "latest.*"))
+    buyers = purchase_refs(clickstream).groupBy("purchaseId").agg(F.min("userId").alias("userId"))
+    # A user's set is bounded by the campaigns and channels that exist.
+    touch = F.explode(F.array(F.concat(F.lit("campaign="), "campaignId"), F.concat(F.lit("channel="), "channelId")))
+    touches = (campaign_touches(clickstream).select("userId", touch.alias("touch"))
+               .groupBy("userId").agg(F.sort_array(F.collect_set("touch")).alias("touches")))
+    return records.join(buyers, "purchaseId").join(touches, "userId").drop("userId")
 
 
 def _log_loss(scored: DataFrame) -> float:
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
-    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-    return scored.agg(F.avg(loss)).first()[0]
+    return scored.agg(F.avg(-F.when(F.col("label") == 1, F.log(p)).otherwise(F.log(1 - p)))).first()[0]
+
+
+def _time_at(labelled: DataFrame, share: float):
+    return labelled.agg(F.percentile_approx("purchaseTime", share, 10_000)).first()[0]
 
 
-def confirmation_propensity(attribution: DataFrame, reg_params=REG_PARAMS) -> DataFrame:
-    """Held-out purchases with the predicted probability of confirmation.
+def confirmation_propensity(purchases: DataFrame, clickstream: DataFrame, past_share: float = 0.8,
+                            reg_params: tuple[float, ...] = REG_PARAMS) -> DataFrame:
+    """New purchases, and all whose flag is unknown, with their probability of confirmation.
 
-    The regularisation strength is chosen among ``reg_params`` by log loss on a
-    validation slice of the training purchases, then the model is refit on all
-    training purchases.  Columns: purchaseId, campaignId, channelId,
-    billingCost, isConfirmed, confirmProbability, predictedConfirmed.
+    The first ``past_share`` of the purchases with a known flag, by time, are
+    learnt from.  The regularisation strength is the one among ``reg_params``
+    with the least log loss on the last quarter of those, after fitting the
+    earlier ones.  Columns: purchaseId, purchaseTime, billingCost, isConfirmed,
+    confirmProbability, predictedConfirmed.  Where the past holds only one
+    outcome, or nothing, both predictions are null.
     """
-    data = labelled_purchases(attribution).withColumn("logCost", F.log1p(F.greatest(F.col("billingCost"),
-                                                                                     F.lit(0.0))))
-    train = data.where(~F.col("heldOut"))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}Index", handleInvalid="keep") for c in
-                ("campaignId", "channelId")]
-    fitted = [ix.fit(train) for ix in indexers]
-
-    def index(df: DataFrame) -> DataFrame:
-        for model in fitted:
-            df = model.transform(df)
-        return df
-
-    encoder = OneHotEncoder(inputCols=["campaignIdIndex", "channelIdIndex"],
-                            outputCols=["campaignVec", "channelVec"], handleInvalid="keep").fit(index(train))
-    assembler = VectorAssembler(inputCols=["logCost", "campaignVec", "channelVec"], outputCol="features")
-
-    def features(df: DataFrame) -> DataFrame:
-        return assembler.transform(encoder.transform(index(df)))
-
-    validation = F.pmod(F.xxhash64(F.concat(F.lit("v"), F.col("purchaseId"))), F.lit(4)) == 0
-    fit_part, check_part = features(train.where(~validation)), features(train.where(validation))
-    losses = {r: _log_loss(LogisticRegression(regParam=r, maxIter=50).fit(fit_part).transform(check_part))
-              for r in reg_params}
-    best = min(losses, key=lambda r: (losses[r], -r))
-    model = LogisticRegression(regParam=best, maxIter=50).fit(features(train))
-    scored = model.transform(features(data.where(F.col("heldOut"))))
-    return scored.select("purchaseId", "campaignId", "channelId", "billingCost", "isConfirmed",
-                         vector_to_array("probability")[1].alias("confirmProbability"),
-                         (F.col("prediction") == 1.0).alias("predictedConfirmed"))
+    spark = purchases.sparkSession
+    stored = new_folder(spark, "propensity")
+    rows = (purchase_features(purchases, clickstream)
+            .withColumn("label", F.col("isConfirmed").cast("double"))
+            .withColumn("logCost", F.log1p(F.greatest("billingCost", F.lit(0.0)))))
+    hashed = HashingTF(inputCol="touches", outputCol="touchVec", numFeatures=TOUCH_FEATURES, binary=True)
+    joined = VectorAssembler(inputCols=["logCost", "touchVec"], outputCol="features")
+    joined.transform(hashed.transform(rows)).drop("touches", "touchVec", "logCost").write.parquet(stored)
+    rows = spark.read.parquet(stored)
+
+    labelled = rows.where(F.col("label").isNotNull())
+    now = _time_at(labelled, past_share)
+    past = labelled.where(F.col("purchaseTime") <= F.lit(now))
+    new = rows.where(F.col("label").isNull() | (F.col("purchaseTime") > F.lit(now)))
+    out = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
+    if past.agg(F.count_distinct("label")).first()[0] < 2:
+        return new.select(*out, F.lit(None).cast("double").alias("confirmProbability"),
+                          F.lit(None).cast("boolean").alias("predictedConfirmed"))
+
+    def fit(data: DataFrame, strength: float):
+        return LogisticRegression(regParam=strength, maxIter=50).fit(data)
+
+    turn = F.lit(_time_at(past, 0.75))
+    earlier, later = past.where(F.col("purchaseTime") <= turn), past.where(F.col("purchaseTime") > turn)
+    losses = {r: _log_loss(fit(earlier, r).transform(later)) for r in reg_params} if later.head(1) else {}
+    best = min(losses, key=lambda r: (losses[r], -r)) if losses else max(reg_params)
+    return fit(past, best).transform(new).select(
+        *out, vector_to_array("probability")[1].alias("confirmProbability"),
+        (F.col("prediction") == 1.0).alias("predictedConfirmed"))

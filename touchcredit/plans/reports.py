@@ -216,10 +216,9 @@ def session_top_channels(spark, data_dir):
 
 
 def confirmation_propensity(spark, data_dir):
-    """Confirmation probability of held-out purchases, learnt from the others."""
+    """Confirmation probability of new purchases, learnt from past ones."""
     from touchcredit.operators.propensity import confirmation_propensity as fit_and_score
-    p, c = purchases(spark, data_dir), clickstream(spark, data_dir)
-    return fit_and_score(attr.attribute_all_touches(p, c))
+    return fit_and_score(purchases(spark, data_dir), clickstream(spark, data_dir))
 
 
 def attribution_model_comparison(spark, data_dir):

@@ -38,11 +38,12 @@ from touchcredit.operators.sessions import sessionize_clickstream
 USER_BUCKETS = 256
 
 
-def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder``, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder``, oldest first; None: all new files at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
