@@ -126,19 +126,20 @@ def sessionize_clickstream(clickstream: DataFrame,
 def session_summary(clickstream: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per session: user, start, end, distinct events, closed, opening touch, purchases."""
     events = sessionized_events(clickstream, with_ids=True, bucket_seconds=bucket_seconds)
-    opening = F.when((F.col("eventType") == "app_open") & (F.col("eventId") == F.col("sessionId")), F.lit(True))
     in_session = events.where(F.col("sessionId").isNotNull())
     # Numbers per session come from a hash aggregate; the opening touch (one
-    # row per session, the open event itself) is joined on the session id.
+    # row per session, the open event itself) needs no sessionizing: every
+    # distinct timed open starts a session that bears its id.
     per_session = (in_session.groupBy("sessionId", "userId")
                    .agg(F.max("eventTime").alias("sessionEnd"),
                         F.count(F.lit(1)).alias("events"),
                         F.max(F.col("eventType") == "app_close").alias("closed"),
                         F.count_distinct("purchaseId").alias("purchaseRefs")))
-    openers = (in_session.where(opening.isNotNull())
-               .select("sessionId", F.col("eventTime").alias("sessionStart"),
+    opens = clickstream.where((F.col("eventType") == "app_open") & F.col("eventTime").isNotNull())
+    openers = (with_attribute_ids(opens.select("eventId", "eventTime", "attributes"))
+               .select(F.col("eventId").alias("sessionId"), F.col("eventTime").alias("sessionStart"),
                        F.when(is_touch(), F.col("campaignId")).alias("campaignId"),
-                       F.when(is_touch(), F.col("channelId")).alias("channelId")))
+                       F.when(is_touch(), F.col("channelId")).alias("channelId")).distinct())
     return per_session.join(openers, "sessionId").select(
         "sessionId", "userId", "sessionStart", "sessionEnd", "events", "closed",
         "campaignId", "channelId", "purchaseRefs")
