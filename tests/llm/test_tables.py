@@ -51,6 +51,7 @@ def test_crowded_lists_link_the_same_groups(spark):
 
 def test_repeats_equal_a_set_of_all_strings(spark):
     texts = ["abcdefghij" * 9, "xy" + "abcdefghij" * 5 + "z" * 70, None, "", "é" * 60, "short", PROSE, "But " + PROSE + "!"]
+    texts += [f"{i * 7919} {PROSE[:45 + i % 9]} {i * 104729}" * (1 + i % 2) for i in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
@@ -60,7 +61,9 @@ def test_repeats_equal_a_set_of_all_strings(spark):
             gone[a:a + 40] |= data[a:a + 40] in seen
             seen.add(data[a:a + 40])
         expected[i] = bytes(np.frombuffer(data, np.uint8)[~gone])
-    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs, 40, block_bytes=100).collect()} == expected
+    for crowd in (repeats.CROWD, 0):  # at 0 all keys with different pieces count as crowded
+        cleaned = repeats.remove_repeats(docs, 40, block_bytes=100, crowd=crowd)
+        assert {r["doc_id"]: bytes(r["kept"]) for r in cleaned.collect()} == expected
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 

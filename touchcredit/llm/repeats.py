@@ -13,8 +13,12 @@ No machine could transform the whole corpus, so strings are first brought
 together.  The smallest hash among a string's ``SEED``-byte substrings is its
 key: equal strings have equal keys, and neighbouring strings mostly share one,
 so texts fall into pieces of one key each.  Equal pieces are told by their
-hashes, and all but the first go whole.  Different pieces of one key may overlap
-in part; their bytes are gathered by key and transformed together.
+hashes, and all but the first go whole; each block of texts sends only its first.
+Different pieces of one key may overlap in part; their bytes are gathered by key
+and transformed together.  A line that very many documents have in different
+surroundings gives one key more such bytes than a task should hold.  The pieces
+of such a key are cut into single strings, which are told by their hashes too,
+so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -35,11 +39,14 @@ BASE = 0x9E3779B97F4A7C15
 #: Bits of a hash that give way to the position when the smallest is sought.
 PLACE = np.uint64((1 << 28) - 1)
 NO_ID = np.iinfo(np.int64).max
+#: Bytes that one key may bring to a transform; about 150 times as much memory is used.
+CROWD = 1 << 21
+REPEATED, COMPARED, CROWDED = 1, 2, 3
 
 PACKED = "ids binary, sizes binary, texts binary"
-LISTED = "array<struct<part: int, keys: binary, contents: binary, ids: binary, repetitive: binary>>"
+LISTED = "array<struct<part: int, keys: binary, contents: binary, ids: binary, widths: binary>>"
 MARKED = "part int, block bigint, marks binary"
-GATHERED = "array<struct<part: int, ids: binary, starts: binary, widths: binary, texts: binary>>"
+GATHERED = "array<struct<part: int, ids: binary, starts: binary, widths: binary, texts: binary, hashes: binary, hash_ids: binary, hash_starts: binary>>"
 FOUND = "block bigint, windows binary"
 CLEANED = "array<struct<doc_id: bigint, n_bytes: bigint, kept: binary, spans: array<struct<first: int, last: int>>>>"
 
@@ -78,7 +85,8 @@ def spread(hashes: np.ndarray) -> np.ndarray:
 class Pieces:
     """A block's texts cut into runs of windows (strings of ``length`` bytes) with one key, in key order.
 
-    Piece i covers the windows that start at ``start[i]`` up to ``end[i]``.
+    Piece i covers the windows that start at ``start[i]`` up to ``end[i]``.  Of
+    equal pieces only the first is listed; ``repeats`` has the bounds of the others.
     """
 
     def __init__(self, packed: dict, length: int):
@@ -86,12 +94,14 @@ class Pieces:
         self.sizes = np.frombuffer(packed["sizes"], np.int64)
         self.text = zstandard.decompress(packed["texts"]) if self.sizes.sum() else b""
         n, width = len(self.text), length - SEED + 1
+        self.length = length
         self.first = np.cumsum(self.sizes) - self.sizes
         long = np.nonzero(self.sizes >= length)[0]
         if not len(long):
             self.start = self.end = self.doc = np.zeros(0, np.int64)
             self.key = self.content = np.zeros(0, np.uint64)
-            self.repetitive = np.zeros(0, np.uint8)
+            self.width = np.zeros(0, np.uint8)
+            self.repeats = self.start, self.end
             return
         data = np.frombuffer(self.text, np.uint8).astype(np.uint64) + np.uint64(1)
         powers, undo = (np.cumprod(np.append(np.ones(1, np.uint64), np.full(n, x)))
@@ -107,7 +117,7 @@ class Pieces:
         if step < width:
             low = np.minimum(low[:len(low) - width + step], low[width - step:])
         place = (low & PLACE).astype(np.int64)
-        keys = hashes[place]
+        keys = spread(hashes[place])  # the smallest hashes are small numbers; mixed, they fill all parts alike
         edge = np.zeros(len(keys) + 1, np.int8)  # 1 where a text's windows begin, -1 where they end
         edge[self.first[long]] += 1
         edge[self.first[long] + self.sizes[long] - length + 1] -= 1
@@ -116,19 +126,42 @@ class Pieces:
         starts = np.nonzero(cut & inside)[0]
         stops = np.append(np.nonzero(cut | ~inside)[0], len(keys))
         ends = stops[np.searchsorted(stops, starts, side="right")]
-        stretch = (sums[ends + length - 1] - sums[starts]) * undo[starts] + (ends - starts).astype(np.uint64)
-        order = np.argsort(keys[starts], kind="stable")
-        self.start, self.end, self.key = starts[order], ends[order], keys[starts][order]
-        self.content = spread(stretch)[order]
-        self.repetitive = (place[starts] != place[ends - 1]).astype(np.uint8)[order]
-        self.doc = np.searchsorted(self.first[long], self.start, side="right") - 1
-        self.doc = self.ids[long][self.doc]
-
-    def parts(self, parts: int) -> list[tuple[int, int, int]]:
-        """(part, first piece, piece after the last) by key range, empty parts left out."""
-        edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-        cuts = [0, *np.searchsorted(self.key, edges).tolist(), len(self.key)]
-        return [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        self.sums, self.undo = sums, undo
+        docs = self.ids[long][np.searchsorted(self.first[long], starts, side="right") - 1]
+        contents = self.hashes(starts, ends + length - 1) + (ends - starts).astype(np.uint64)
+        order = np.lexsort((starts, docs, contents, keys[starts]))
+        new = np.append(True, (np.diff(keys[starts][order]) != 0) | (np.diff(contents[order]) != 0))
+        self.repeats = starts[order[~new]], ends[order[~new]]
+        order = order[new]
+        self.start, self.end, self.doc = starts[order], ends[order], docs[order]
+        self.key, self.content = keys[self.start], contents[order]
+        # The number of windows as a power of two; 64 more where the text repeats itself within the piece.
+        self.width = np.frexp(self.end - self.start)[1].astype(np.uint8)
+        self.width += np.uint8(64) * (place[self.start] != place[self.end - 1])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from ``starts`` up to ``ends``."""
+        return spread((self.sums[ends] - self.sums[starts]) * self.undo[starts])
+
+    def single_windows(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, document and start of each different window in crowded pieces, by hash; then the repeats' starts."""
+        crowded = marks == CROWDED
+        if not crowded.any():
+            return self.key[:0], self.doc[:0], self.start[:0], self.start[:0]
+        widths = (self.end - self.start)[crowded]
+        starts = np.repeat(self.start[crowded] - np.cumsum(widths) + widths, widths) + np.arange(widths.sum())
+        docs, hashes = np.repeat(self.doc[crowded], widths), self.hashes(starts, starts + self.length)
+        order = np.lexsort((starts, docs, hashes))
+        new = np.append(True, np.diff(hashes[order]) != 0)
+        first = order[new]
+        return hashes[first], docs[first], starts[first], starts[order[~new]]
+
+
+def by_part(keys: np.ndarray, parts: int) -> list[tuple[int, int]]:
+    """For each of ``parts`` ranges of hashes, its first place in sorted ``keys`` and the place after its last."""
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return list(zip(cuts, cuts[1:], strict=False))
 
 
 def short(hashes: np.ndarray) -> bytes:
@@ -145,24 +178,26 @@ def unshort(values: list[bytes]) -> np.ndarray:
 def list_pieces(packed: dict, length: int, parts: int) -> list[tuple]:
     """A block's pieces by part, as hashes."""
     p = Pieces(packed, length)
-    return [(part, short(p.key[a:b]), short(p.content[a:b]), p.doc[a:b].tobytes(), p.repetitive[a:b].tobytes())
-            for part, a, b in p.parts(parts)]
+    return [(part, short(p.key[a:b]), short(p.content[a:b]), p.doc[a:b].tobytes(), p.width[a:b].tobytes())
+            for part, (a, b) in enumerate(by_part(p.key, parts)) if a < b]
 
 
-def mark_pieces(key: tuple, table: pa.Table) -> pa.Table:
-    """Marks for one part's pieces: 1 if an equal piece is earlier, 2 if the bytes must be compared, else 0."""
+def mark_pieces(key: tuple, table: pa.Table, length: int, crowd: int) -> pa.Table:
+    """Marks for one part's pieces: repeated, to be compared, to be compared but crowded, or 0."""
     table = table.sort_by("block")
     column = lambda name: [x.as_py() for x in table[name]]
     keys, contents = unshort(column("keys")), unshort(column("contents"))
     docs = np.frombuffer(b"".join(column("ids")), np.int64)
-    repetitive = np.frombuffer(b"".join(column("repetitive")), np.uint8)
+    widths = np.frombuffer(b"".join(column("widths")), np.uint8)
     order = np.lexsort((docs, contents, keys))  # stable: equal documents stay in the order of their pieces
     new_key = np.append(True, np.diff(keys[order]) != 0)
     new_piece = new_key | np.append(True, np.diff(contents[order]) != 0)
     family = np.cumsum(new_key) - 1
     several = np.bincount(family, new_piece)[family] > 1
+    size = np.bincount(family, new_piece * (np.exp2(widths[order] % 64) + length))[family]
     marks = np.empty(len(keys), np.uint8)
-    marks[order] = np.where(~new_piece, 1, np.where(several | (repetitive[order] > 0), 2, 0))
+    marks[order] = np.select([~new_piece, ~several & (widths[order] < 64), size > crowd],
+                             [REPEATED, 0, CROWDED], COMPARED)
     ends = np.cumsum([len(x) // 6 for x in column("keys")])[:-1]
     return pa.table({"part": table["part"].cast(pa.int32()), "block": table["block"],
                      "marks": pa.array([m.tobytes() for m in np.split(marks, ends)], pa.binary())})
@@ -175,15 +210,17 @@ def all_marks(lists: list[dict]) -> np.ndarray:
 
 
 def gather_pieces(value: dict, length: int, parts: int) -> list[tuple]:
-    """The bytes of a block's pieces that must be compared, by part; each piece ends in a zero byte."""
+    """What must be compared of a block, by part: pieces, each ending in a zero byte, and hashes of single windows."""
     p, marks, rows = Pieces(value, length), all_marks(value["lists"]), []
-    for part, a, b in p.parts(parts):
-        chosen = a + np.nonzero(marks[a:b] == 2)[0]
-        if len(chosen):
+    hashes, docs, starts, _ = p.single_windows(marks)
+    for part, ((a, b), (c, d)) in enumerate(zip(by_part(p.key, parts), by_part(hashes, parts), strict=True)):
+        chosen = a + np.nonzero(marks[a:b] == COMPARED)[0]
+        if len(chosen) or c < d:
             text = b"".join(p.text[s:e + length - 1] + b"\0" for s, e in
                             zip(p.start[chosen].tolist(), p.end[chosen].tolist(), strict=True))
             rows.append((part, p.doc[chosen].tobytes(), p.start[chosen].tobytes(),
-                         (p.end - p.start)[chosen].tobytes(), zstandard.compress(text, 3)))
+                         (p.end - p.start)[chosen].tobytes(), zstandard.compress(text, 3) if text else b"",
+                         hashes[c:d].tobytes(), docs[c:d].tobytes(), starts[c:d].tobytes()))
     return rows
 
 
@@ -242,39 +279,44 @@ def equal_beginnings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return suffixes, np.cumsum(parted[:n]) - 1
 
 
+def not_first(classes: np.ndarray, ids: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """(block, start) of every window that is not the first of its class, as two rows."""
+    order = np.lexsort((starts, blocks, ids, classes))
+    later = order[1:][np.diff(classes[order]) == 0]
+    return np.stack([blocks[later], starts[later]])
+
+
 def compare_pieces(key: tuple, table: pa.Table, length: int) -> pa.Table:
-    """For each block, the starts of windows in one part's pieces that an earlier window equals."""
+    """For each block, the starts of windows in one part that an earlier window equals."""
     column = lambda name: [x.as_py() for x in table[name]]
-    numbers = lambda name: np.frombuffer(b"".join(column(name)), np.int64)
-    ids, starts, widths = numbers("ids"), numbers("starts"), numbers("widths")
-    blocks = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in column("ids")])
-    text = np.frombuffer(b"".join(map(zstandard.decompress, column("texts"))), np.uint8)
-    begins = np.cumsum(widths + length) - widths - length
-    suffixes, classes = equal_beginnings(text, length)
-    piece = np.searchsorted(begins, suffixes, side="right") - 1
-    offset = suffixes - begins[piece]
-    window = offset < widths[piece]
-    piece, offset, classes = piece[window], offset[window], classes[window]
-    shared = np.bincount(classes)[classes] > 1
-    piece, start, classes = piece[shared], starts[piece[shared]] + offset[shared], classes[shared]
-    order = np.lexsort((start, blocks[piece], ids[piece], classes))
-    later = order[1:][np.diff(classes[order]) == 0]
-    found = blocks[piece[later]], start[later]
-    names = np.unique(found[0])
+    numbers = lambda name, kind=np.int64: np.frombuffer(b"".join(column(name)), kind)
+    blocks_of = lambda name: np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in column(name)])
+    found = [not_first(numbers("hashes", np.uint64), numbers("hash_ids"), blocks_of("hashes"), numbers("hash_starts"))]
+    ids, starts, widths, blocks = numbers("ids"), numbers("starts"), numbers("widths"), blocks_of("ids")
+    if len(ids):
+        text = np.frombuffer(b"".join(zstandard.decompress(x) for x in column("texts") if x), np.uint8)
+        begins = np.cumsum(widths + length) - widths - length
+        suffixes, classes = equal_beginnings(text, length)
+        piece = np.searchsorted(begins, suffixes, side="right") - 1
+        offset = suffixes - begins[piece]
+        chosen = (offset < widths[piece]) & (np.bincount(classes)[classes] > 1)
+        piece, offset, classes = piece[chosen], offset[chosen], classes[chosen]
+        found.append(not_first(classes, ids[piece], blocks[piece], starts[piece] + offset))
+    block, start = np.concatenate(found, axis=1)
+    names = np.unique(block)
     return pa.table({"block": pa.array(names, pa.int64()),
-                     "windows": pa.array([found[1][found[0] == b].tobytes() for b in names], pa.binary())})
+                     "windows": pa.array([start[block == b].tobytes() for b in names], pa.binary())})
 
 
 def clean_block(value: dict, length: int) -> list[tuple]:
     """Each text of a block without its repeated bytes, and where they were."""
     p, marks = Pieces(value, length), all_marks(value["lists"])
     edge = np.zeros(len(p.text) + 1, np.int64)
-    gone = marks == 1
-    np.add.at(edge, p.start[gone], 1)
-    np.add.at(edge, p.end[gone] + length - 1, -1)
-    windows = np.frombuffer(b"".join(value["windows"] or []), np.int64)
-    np.add.at(edge, windows, 1)
-    np.add.at(edge, windows + length, -1)
+    gone = marks == REPEATED
+    windows = np.concatenate([p.single_windows(marks)[3], np.frombuffer(b"".join(value["windows"] or []), np.int64)])
+    for first, last in (p.repeats, (p.start[gone], p.end[gone]), (windows, windows + 1)):
+        np.add.at(edge, first, 1)
+        np.add.at(edge, last + length - 1, -1)
     repeated = np.cumsum(edge[:-1]) > 0
     rows = []
     for doc, at, size in zip(p.ids.tolist(), p.first.tolist(), p.sizes.tolist(), strict=True):
@@ -287,22 +329,23 @@ def clean_block(value: dict, length: int) -> list[tuple]:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text",
-                   block_bytes: int = 1 << 20) -> DataFrame:
+                   block_bytes: int = 1 << 20, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, kept, spans): every text's UTF-8 bytes without repeats of ``length`` bytes or more.
 
     ``spans`` lists the removed runs by first byte and byte after the last.
     Null texts count as empty.  Null ids come last; rows that repeat an id are
-    taken in the order in which they are stored.
+    taken in the order in which they are stored.  ``crowd`` bounds the bytes of one
+    key that are transformed together; the result does not depend on it.
     """
     if length <= SEED:
         raise ValueError(f"length must be over {SEED}")
     rows = docs.select(F.col(doc_id).cast("bigint"), utf8(text))
-    packed = stored(stored(rows.mapInArrow(lambda b: pack(b, block_bytes), PACKED), "packed-texts")
+    packed = stored(rows.mapInArrow(lambda b: pack(b, block_bytes), PACKED)
                     .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     parts = max(1, packed.count())
     content = [F.col(c) for c in ("ids", "sizes", "texts")]
     lists = packed.select("block", F.inline(per_value(lambda v: list_pieces(v, length, parts), LISTED)(F.struct(*content))))
-    marks = stored(lists.groupBy("part").applyInArrow(mark_pieces, MARKED), "piece-marks")
+    marks = stored(lists.groupBy("part").applyInArrow(lambda k, t: mark_pieces(k, t, length, crowd), MARKED), "piece-marks")
     marked = marks.groupBy("block").agg(F.collect_list(F.struct("part", "marks")).alias("lists"))
     blocks = packed.join(marked, "block", "left")
     gathered = blocks.select("block", F.inline(per_value(lambda v: gather_pieces(v, length, parts), GATHERED)(
