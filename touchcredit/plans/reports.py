@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
-from touchcredit.operators import approx, attribution as attr, channels, clickstream as cs, metrics, rollups
+from touchcredit.operators import approx, attribution as attr, channels, clickstream as cs, journeys, metrics, rollups
 from touchcredit.operators import purchases as pur, sessions, user_sets
 from touchcredit.operators.compare import table_diff
 from touchcredit.operators.periods import attribution_in_period as _in_period
@@ -91,6 +91,18 @@ def session_length_distribution(spark, data_dir):
     return sessions.session_length_distribution(session_summary(spark, data_dir))
 
 
+def conversion_paths(spark, data_dir):
+    return journeys.conversion_paths(clickstream(spark, data_dir), purchases(spark, data_dir))
+
+
+def split_touch_revenue(spark, data_dir):
+    return journeys.split_touch_revenue(clickstream(spark, data_dir), purchases(spark, data_dir))
+
+
+def channel_cohort_activity(spark, data_dir):
+    return journeys.channel_cohort_activity(clickstream(spark, data_dir))
+
+
 def channel_spelling_map(spark, data_dir):
     return channels.channel_spelling_map(clickstream(spark, data_dir))
 
