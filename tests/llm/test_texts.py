@@ -65,6 +65,9 @@ SECRET = "password=Abcd1234efgh"
     lambda s: base64.b64encode(base64.b64encode(s.encode())).decode(),
     lambda s: base64.b64encode(gzip.compress(s.encode())).decode(),
     lambda s: urllib.parse.quote(base64.b64encode(s.encode()).decode() + "="),
+    lambda s: base64.b64encode(gzip.compress(gzip.compress(s.encode()))).decode(),
+    lambda s: urllib.parse.quote(gzip.compress(s.encode())),
+    lambda s: base64.b64encode(f"café {s}".encode("latin-1")).decode(),
 ])
 def test_wrapped_secret_is_found_where_it_is_wrapped(wrap):
     wrapped = wrap(SECRET)

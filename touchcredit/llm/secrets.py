@@ -1,21 +1,24 @@
 """Detection of credentials in texts, also under layers of encoding.
 
-Each text starts a worklist of layers.  A layer is scanned for secrets, then
-every encoded stretch in it (percent escapes, Unicode escapes, base64, and
-gzip or zlib data inside base64) is decoded into a new layer, until no layer
-decodes any further.  A layer already seen at the same place is not opened
-again, so encodings that lead back to themselves end.  Every character of a layer knows
-the stretch of the original text it came from, and findings are reported there.
+A layer is scanned for secrets, then every encoded stretch in it (percent
+escapes, Unicode escapes, base64, and gzip or zlib data that one of these
+held) is decoded into a new layer, until no layer decodes any further.  Layers
+are bytes, as what an encoding holds need not be text.  A layer already seen at
+the same place is not opened again, so compressed data that unpacks to itself
+ends.  Every layer can tell which stretch of the original text a part of it
+came from, and findings are reported there.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
+import hashlib
 import re
 import zlib
-from collections import deque
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,51 +27,67 @@ from touchcredit.llm.columns import free_name, per_value
 
 #: Kinds of secrets: pattern, and the length its last group must have.
 KINDS = {
-    "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-                          re.ASCII | re.IGNORECASE), 8),
-    "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
-    "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
+    "assign": (re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                          re.IGNORECASE), 8),
+    "access": (re.compile(rb"(AKIA[A-Z0-9]+)"), 16),
+    "hex": (re.compile(rb"([0-9a-f]{32,})"), 32),
 }
 #: One of these is in every text that assigns a secret.
-NAMES = ("passw", "secret", "token", "api")
+NAMES = (b"passw", b"secret", b"token", b"api")
+#: No secret is shorter, openly written or encoded; only compressed data can be.
+SHORTEST = len("token=") + 8
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2})+")
+ESCAPE = re.compile(rb"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+URL_SAFE = bytes.maketrans(b"-_", b"+/")
+#: How gzip and zlib data begins.
+PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01^\x9c\xda]")
+#: Bytes within a UTF-8 character, after its first.
+INNER = bytes(range(0x80, 0xC0))
 
 FINDINGS = "array<struct<start: int, kind: string, last: int, depth: int>>"
 
-#: A layer: its text and, for each character, where its source starts and ends in the original.
-Layer = tuple[str, Sequence[int], Sequence[int]]
 
+class Layer(NamedTuple):
+    """Decoded bytes, and the function from a start and end in them to those in the original text's bytes."""
 
-def scan(text: str) -> Iterator[tuple[int, str, int]]:
-    """(start, kind, end) of the secrets written openly in ``text``, leftmost first within a kind."""
-    lower = text.lower()
+    data: bytes
+    origin: Callable[[int, int], tuple[int, int]]
+
+
+def scan(data: bytes) -> Iterator[tuple[int, str, int]]:
+    """(start, kind, end) of the secrets written openly in ``data``, leftmost first within a kind."""
+    lower = data.lower()
     for kind, (pattern, least) in KINDS.items():
         if kind == "assign" and not any(name in lower for name in NAMES):
             continue
-        for m in pattern.finditer(text):
-            if len(m[m.lastindex]) >= least:
+        for m in pattern.finditer(data):
+            if m.end(1) - m.start(1) >= least:
                 yield m.start(), kind, m.end()
 
 
-def _with_bytes(text: str, first: Sequence[int], last: Sequence[int], pieces: list[tuple[int, int, bytes]]) -> Layer | None:
-    """``text`` with each (start, end, bytes) piece put in place of what it was decoded from."""
-    out, starts, ends, at = [], [], [], 0
+def _replaced(layer: Layer, pieces: Iterable[tuple[int, int, bytes]]) -> Iterator[Layer]:
+    """The layer with each (start, end, bytes) piece put in place of what it was decoded from, if there is any."""
+    data, origin = layer
+    out, size, at = [], 0, 0
+    begins, sources = [0], [(0, 0, 0)]
     for a, b, raw in pieces:
-        try:
-            plain = raw.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        out += [text[at:a], plain]
-        starts += [*first[at:a], *[first[a]] * len(plain)]
-        ends += [*last[at:a], *[last[b - 1]] * len(plain)]
+        out += data[at:a], raw
+        size += a - at
+        begins.append(size)
+        size += len(raw)
+        sources.append((size, a, b))
         at = b
     if not out:
-        return None
-    return "".join(out) + text[at:], [*starts, *first[at:]], [*ends, *last[at:]]
+        return
+
+    def source(i: int) -> tuple[int, int]:
+        after, a, b = sources[bisect_right(begins, i) - 1]
+        return (a, b) if i < after else (b + i - after, b + i - after + 1)
+
+    yield Layer(b"".join(out) + data[at:], lambda a, b: origin(source(a)[0], source(b - 1)[1]))
 
 
 def _code_point(m: re.Match) -> bytes:
@@ -76,49 +95,54 @@ def _code_point(m: re.Match) -> bytes:
     return chr(number).encode("utf-8", "surrogatepass") if number <= 0x10FFFF else b"\xff"
 
 
-def unpack(raw: bytes, max_bytes: int) -> bytes | None:
-    """The content of gzip or zlib data, None if it is neither or larger than ``max_bytes``."""
-    if raw[:2] != b"\x1f\x8b" and (len(raw) < 2 or raw[0] != 0x78 or (raw[0] << 8 | raw[1]) % 31):
-        return None
+def unpack(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int] | None:
+    """The content and end of the gzip or zlib data at ``at``, None if it is neither or larger than ``max_bytes``."""
     reader = zlib.decompressobj(wbits=47)
     try:
-        plain = reader.decompress(raw, max_bytes)
+        plain = reader.decompress(data[at:], max_bytes)
     except zlib.error:
         return None
-    return plain if reader.eof else None
+    return (plain, len(data) - len(reader.unused_data)) if reader.eof else None
 
 
-def _base64_layers(text: str, first: Sequence[int], last: Sequence[int], max_bytes: int) -> Iterator[Layer]:
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            raw = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        except binascii.Error:
+def _unpacked_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+    data, origin = layer
+    at = 0
+    while m := PACKED.search(data, at):
+        if (opened := unpack(data, m.start(), max_bytes)) is None:
+            at = m.start() + 1
             continue
-        packed = unpack(raw, max_bytes)
-        try:
-            plain = (raw if packed is None else packed).decode("utf-8")
-        except UnicodeDecodeError:
+        plain, at = opened
+        place = origin(m.start(), at)
+        yield Layer(plain, lambda a, b, place=place: place)
+
+
+def _base64_layers(layer: Layer) -> Iterator[Layer]:
+    data, origin = layer
+    for m in BASE64.finditer(data):
+        body = m[0].rstrip(b"=").translate(URL_SAFE)
+        body = body[:len(body) - (len(body) % 4 == 1)]
+        raw = binascii.a2b_base64(body + b"=" * (-len(body) % 4))
+        if len(raw) < SHORTEST and not PACKED.match(raw):
             continue
-        if packed is not None or len(plain) < len(raw):  # characters no longer follow single bytes
-            yield plain, [first[m.start()]] * len(plain), [last[m.end() - 1]] * len(plain)
-        else:
-            sources = [m.start() + i // 3 * 4 + i % 3 for i in range(len(plain))]
-            yield plain, [first[i] for i in sources], [last[i + 1] for i in sources]
-
-
-def decode_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """Every layer that one decoding step makes of ``layer``."""
-    text, first, last = layer
-    if "%" in text:
-        pieces = [(m.start(), m.end(), binascii.unhexlify(m[0].replace("%", ""))) for m in PERCENT.finditer(text)]
-        if found := _with_bytes(text, first, last, pieces):
-            yield found
-    if "\\" in text or "&#" in text:
-        pieces = [(m.start(), m.end(), _code_point(m)) for m in ESCAPE.finditer(text)]
-        if found := _with_bytes(text, first, last, pieces):
-            yield found
-    yield from _base64_layers(text, first, last, max_bytes)
+
+        def source(a: int, b: int, start: int = m.start(), end: int = m.end(), size: int = len(raw)) -> tuple[int, int]:
+            if (a, b) == (0, size):
+                return origin(start, end)
+            return origin(start + a // 3 * 4 + a % 3, start + (b - 1) // 3 * 4 + (b - 1) % 3 + 2)
+
+        yield Layer(raw, source)
+
+
+def decode_layers(layer: Layer) -> Iterator[Layer]:
+    """Every layer that one decoding step makes of ``layer``, compressed data aside."""
+    data = layer.data
+    if data.find(b"%") >= 0:
+        yield from _replaced(layer, ((m.start(), m.end(), binascii.unhexlify(m[0].replace(b"%", b"")))
+                                     for m in PERCENT.finditer(data)))
+    if data.find(b"\\") >= 0 or data.find(b"&#") >= 0:
+        yield from _replaced(layer, ((m.start(), m.end(), _code_point(m)) for m in ESCAPE.finditer(data)))
+    yield from _base64_layers(layer)
 
 
 def find_secrets(text: str | None, max_bytes: int = 1 << 24) -> list[tuple[int, str, int, int]]:
@@ -130,19 +154,34 @@ def find_secrets(text: str | None, max_bytes: int = 1 << 24) -> list[tuple[int,
     """
     if not text:
         return []
-    found = {(start, kind, end): 0 for start, kind, end in scan(text)}
-    seen = {(text, 0, len(text))}
-    whole = text, range(len(text)), range(1, len(text) + 1)
-    work = deque((layer, 1) for layer in decode_layers(whole, max_bytes))
+    data = text.encode("utf-8", "surrogatepass")
+    found = {place: 0 for place in scan(data)}
+    seen: dict[tuple, int] = {}
+    work = [decode_layers(Layer(data, lambda a, b: (a, b)))]
     while work:
-        layer, depth = work.popleft()
-        if not layer[0] or (key := (layer[0], layer[1][0], layer[2][-1])) in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        depth = len(work)
+        if not layer.data:
+            continue
+        key = hashlib.blake2b(layer.data, digest_size=16).digest(), layer.origin(0, len(layer.data))
+        if seen.get(key, depth + 1) <= depth:
             continue
-        seen.add(key)
-        for start, kind, end in scan(layer[0]):
-            place = (layer[1][start], kind, layer[2][end - 1])
-            found.setdefault(place, depth)
-        work.extend((x, depth + 1) for x in decode_layers(layer, max_bytes))
+        seen[key] = depth
+        for start, kind, end in scan(layer.data):
+            first, last = layer.origin(start, end)
+            found[first, kind, last] = min(depth, found.get((first, kind, last), depth))
+        work.append(chain(decode_layers(layer), _unpacked_layers(layer, max_bytes)))
+    if len(data) > len(text):
+        at = count = 0
+        characters = {}
+        for place in sorted({p for start, _, end in found for p in (start, end)}):
+            count += len(data[at:place].translate(None, INNER))
+            characters[place] = count
+            at = place
+        found = {(characters[a], kind, characters[b]): depth for (a, kind, b), depth in found.items()}
     return sorted(((*place, depth) for place, depth in found.items()),
                   key=lambda x: (x[0], ORDER[x[1]], x[2]))
 
