@@ -76,6 +76,18 @@ def test_wrapped_secret_is_found_where_it_is_wrapped(wrap):
                for start, kind, end, depth in found)
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    "])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secret_in_wrapped_base64_is_found_across_lines(pack, line_break):
+    noise = random.Random(4).randbytes(90).hex(" ")
+    code = base64.b64encode(pack(f"{noise[:40]} {SECRET} {noise}".encode())).decode()
+    wrapped = line_break.join(code[i:i + 64] for i in range(0, len(code), 64))
+    text = f"-----BEGIN DATA-----{line_break}{wrapped}{line_break}-----END DATA-----"
+    places = [(a, b) for a, kind, b, _ in secrets.find_secrets(text) if kind == "assign"]
+    first = text.index(wrapped)
+    assert any(first <= a < text.index(line_break, first) < b <= first + len(wrapped) for a, b in places)
+
+
 def test_open_secrets():
     text = f"x {SECRET} AKIA{'A' * 12} AKIA123 {'0f' * 16} token: short TOKEN:\"abcdefgh\""
     found = [(kind, text[a:b]) for a, kind, b, depth in secrets.find_secrets(text) if depth == 0]

@@ -15,6 +15,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -41,6 +42,8 @@ ORDER = {kind: i for i, kind in enumerate(KINDS)}
 PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(rb"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: The next line of wrapped base64; the dashes that close a PEM block are none.
+NEXT_LINE = re.compile(rb"[ \t]*\r?\n[ \t]*(?!-----)([A-Za-z0-9+/_-]+={0,2})")
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
 #: How gzip and zlib data begins.
 PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01^\x9c\xda]")
@@ -117,19 +120,46 @@ def _unpacked_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
         yield Layer(plain, lambda a, b, place=place: place)
 
 
+def _base64_stretches(data: bytes) -> Iterator[tuple[array, int, int]]:
+    """(starts of the lines, their width, end) of every base64 stretch.
+
+    Each line is a stretch of its own.  Lines of one width and the line after
+    them, if it is no longer, are also a stretch together.
+    """
+    joined = 0
+    for m in BASE64.finditer(data):
+        width, end = m.end() - m.start(), m.end()
+        yield array("q", [m.start()]), width, end
+        if m.start() < joined:
+            continue
+        starts, size = array("q", [m.start()]), width
+        while size == width and data[end - 1:end] != b"=" and (line := NEXT_LINE.match(data, end)):
+            size = line.end(1) - line.start(1)
+            if size > width:
+                break
+            starts.append(line.start(1))
+            end = line.end(1)
+            if size == width:
+                joined = end
+        if len(starts) > 1:
+            yield starts, width, end
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     data, origin = layer
-    for m in BASE64.finditer(data):
-        body = m[0].rstrip(b"=").translate(URL_SAFE)
+    for starts, width, end in _base64_stretches(data):
+        body = b"".join(data[at:min(at + width, end)] for at in starts).rstrip(b"=").translate(URL_SAFE)
         body = body[:len(body) - (len(body) % 4 == 1)]
         raw = binascii.a2b_base64(body + b"=" * (-len(body) % 4))
         if len(raw) < SHORTEST and not PACKED.match(raw):
             continue
 
-        def source(a: int, b: int, start: int = m.start(), end: int = m.end(), size: int = len(raw)) -> tuple[int, int]:
+        def source(a: int, b: int, starts: array = starts, width: int = width, end: int = end,
+                   size: int = len(raw)) -> tuple[int, int]:
             if (a, b) == (0, size):
-                return origin(start, end)
-            return origin(start + a // 3 * 4 + a % 3, start + (b - 1) // 3 * 4 + (b - 1) % 3 + 2)
+                return origin(starts[0], end)
+            first, last = a // 3 * 4 + a % 3, (b - 1) // 3 * 4 + (b - 1) % 3 + 1
+            return origin(starts[first // width] + first % width, starts[last // width] + last % width + 1)
 
         yield Layer(raw, source)
 
