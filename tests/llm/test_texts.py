@@ -88,6 +88,21 @@ def test_secret_in_wrapped_base64_is_found_across_lines(pack, line_break):
     assert any(first <= a < text.index(line_break, first) < b <= first + len(wrapped) for a, b in places)
 
 
+def test_compressed_data_is_read_to_its_end():
+    filler = b"some words, " * 1_500_000
+    coded = base64.b64encode(SECRET.encode())
+    for packed in (gzip.compress(filler + coded),
+                   gzip.compress(b"one") + gzip.compress(SECRET[:12].encode()) + gzip.compress(SECRET[12:].encode()),
+                   gzip.compress(SECRET.encode() + b" " + random.Random(5).randbytes(9000))[:-3000]):
+        text = f"see {base64.b64encode(packed).decode()} here"
+        assert {(a, kind, b) for a, kind, b, _ in secrets.find_secrets(text)} >= {(4, "assign", len(text) - 5)}
+
+
+def test_many_layers_of_escapes():
+    found = secrets.find_secrets(f"%{'25' * 1100}70{SECRET[1:]}")
+    assert [depth for _, kind, _, depth in found if kind == "assign"] == [1101]
+
+
 def test_open_secrets():
     text = f"x {SECRET} AKIA{'A' * 12} AKIA123 {'0f' * 16} token: short TOKEN:\"abcdefgh\""
     found = [(kind, text[a:b]) for a, kind, b, depth in secrets.find_secrets(text) if depth == 0]

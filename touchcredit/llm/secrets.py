@@ -7,17 +7,23 @@ are bytes, as what an encoding holds need not be text.  A layer already seen at
 the same place is not opened again, so compressed data that unpacks to itself
 ends.  Every layer can tell which stretch of the original text a part of it
 came from, and findings are reported there.
+
+Compressed data is unpacked to its end, however large.  Large layers lie in
+temporary files without a name and are read through memory maps, so the memory
+that a text takes does not grow with what it unpacks to.
 """
 
 from __future__ import annotations
 
 import binascii
 import hashlib
+import mmap
 import re
+import tempfile
 import zlib
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,7 +45,7 @@ NAMES = (b"passw", b"secret", b"token", b"api")
 SHORTEST = len("token=") + 8
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
-PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2})+")
+PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,65536}")
 ESCAPE = re.compile(rb"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: The next line of wrapped base64; the dashes that close a PEM block are none.
@@ -47,50 +53,101 @@ NEXT_LINE = re.compile(rb"[ \t]*\r?\n[ \t]*(?!-----)([A-Za-z0-9+/_-]+={0,2})")
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
 #: How gzip and zlib data begins.
 PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01^\x9c\xda]")
+#: What may lie between the members of gzip data.
+NEXT_MEMBER = re.compile(rb"\0*(?=\x1f\x8b\x08)")
 #: Bytes within a UTF-8 character, after its first.
 INNER = bytes(range(0x80, 0xC0))
 
+#: Layers of more bytes lie in files; data is decoded in pieces of ``PIECE`` bytes.
+IN_MEMORY, PIECE = 1 << 24, 1 << 20
+
 FINDINGS = "array<struct<start: int, kind: string, last: int, depth: int>>"
 
 
-class Layer(NamedTuple):
-    """Decoded bytes, and the function from a start and end in them to those in the original text's bytes."""
+Data = bytes | mmap.mmap
 
-    data: bytes
-    origin: Callable[[int, int], tuple[int, int]]
 
+class Layer(NamedTuple):
+    """Decoded bytes and how to find where they came from.
 
-def scan(data: bytes) -> Iterator[tuple[int, str, int]]:
+    ``steps`` has the function from a start and end in ``data`` to those in the
+    layer it was decoded from, and that layer's steps; None is the original.
+    All parts of a ``fixed`` layer came from the same place.
+    """
+
+    data: Data
+    steps: tuple | None = None
+    fixed: bool = False
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The start and end in the original text's bytes."""
+        steps = self.steps
+        while steps:
+            source, steps = steps
+            start, end = source(start, end)
+        return start, end
+
+
+def held(pieces: Iterable[bytes]) -> Data:
+    """The pieces in a row, in memory or, if they are large, in a file."""
+    pieces, first, size = iter(pieces), [], 0
+    for piece in pieces:
+        first.append(piece)
+        size += len(piece)
+        if size > IN_MEMORY:
+            break
+    else:
+        return b"".join(first)
+    with tempfile.TemporaryFile() as file:
+        file.writelines(first)
+        first.clear()
+        file.writelines(pieces)
+        file.flush()
+        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+
+
+def cut(data: Data, start: int, end: int) -> Iterator[bytes]:
+    """``data`` from ``start`` to ``end`` in pieces."""
+    for at in range(start, end, PIECE):
+        yield data[at:min(at + PIECE, end)]
+
+
+def scan(data: Data) -> Iterator[tuple[int, str, int]]:
     """(start, kind, end) of the secrets written openly in ``data``, leftmost first within a kind."""
-    lower = data.lower()
+    lower = data.lower() if isinstance(data, bytes) else None
     for kind, (pattern, least) in KINDS.items():
-        if kind == "assign" and not any(name in lower for name in NAMES):
+        if kind == "assign" and lower is not None and not any(name in lower for name in NAMES):
             continue
         for m in pattern.finditer(data):
             if m.end(1) - m.start(1) >= least:
                 yield m.start(), kind, m.end()
 
 
-def _replaced(layer: Layer, pieces: Iterable[tuple[int, int, bytes]]) -> Iterator[Layer]:
-    """The layer with each (start, end, bytes) piece put in place of what it was decoded from, if there is any."""
-    data, origin = layer
-    out, size, at = [], 0, 0
-    begins, sources = [0], [(0, 0, 0)]
-    for a, b, raw in pieces:
-        out += data[at:a], raw
-        size += a - at
-        begins.append(size)
-        size += len(raw)
-        sources.append((size, a, b))
-        at = b
-    if not out:
+def _replaced(layer: Layer, decoded: Iterator[tuple[int, int, bytes]]) -> Iterator[Layer]:
+    """The layer with each (start, end, bytes) put in place of what it was decoded from, if there is any."""
+    if (first := next(decoded, None)) is None:
         return
+    data = layer.data
+    begins, sources = array("q", [0]), [(0, 0, 0)]
+
+    def pieces() -> Iterator[bytes]:
+        size = at = 0
+        for a, b, raw in chain([first], decoded):
+            yield from cut(data, at, a)
+            yield raw
+            at, size = b, size + a - at + len(raw)
+            if not layer.fixed:
+                begins.append(size - len(raw))
+                sources.append((size, a, b))
+        yield from cut(data, at, len(data))
 
     def source(i: int) -> tuple[int, int]:
         after, a, b = sources[bisect_right(begins, i) - 1]
         return (a, b) if i < after else (b + i - after, b + i - after + 1)
 
-    yield Layer(b"".join(out) + data[at:], lambda a, b: origin(source(a)[0], source(b - 1)[1]))
+    plain = held(pieces())
+    yield layer._replace(data=plain) if layer.fixed else Layer(
+        plain, (lambda a, b: (source(a)[0], source(b - 1)[1]), layer.steps))
 
 
 def _code_point(m: re.Match) -> bytes:
@@ -98,33 +155,51 @@ def _code_point(m: re.Match) -> bytes:
     return chr(number).encode("utf-8", "surrogatepass") if number <= 0x10FFFF else b"\xff"
 
 
-def unpack(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int] | None:
-    """The content and end of the gzip or zlib data at ``at``, None if it is neither or larger than ``max_bytes``."""
-    reader = zlib.decompressobj(wbits=47)
-    try:
-        plain = reader.decompress(data[at:], max_bytes)
-    except zlib.error:
-        return None
-    return (plain, len(data) - len(reader.unused_data)) if reader.eof else None
-
+def unpack(data: Data, at: int) -> tuple[Data, int, int]:
+    """(content, end, where to look on) of the gzip or zlib data at ``at``.
 
-def _unpacked_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    data, origin = layer
+    Gzip members in a row are one content.  Data that is cut off or damaged
+    gives what can be read; more data may then begin inside it.
+    """
+    end = after = at
+
+    def pieces() -> Iterator[bytes]:
+        nonlocal end, after
+        while True:
+            reader, after = zlib.decompressobj(wbits=47), end + 1
+            try:
+                while not reader.eof:
+                    if not (packed := data[end:end + 4096]):
+                        yield reader.flush()
+                        return
+                    plain = reader.decompress(packed, PIECE)
+                    end += len(packed) - len(reader.unconsumed_tail) - len(reader.unused_data)
+                    yield plain
+            except zlib.error:
+                return
+            after = end
+            if not (gap := NEXT_MEMBER.match(data, end)):
+                return
+            end = gap.end()
+
+    return held(pieces()), end, after
+
+
+def _unpacked_layers(layer: Layer) -> Iterator[Layer]:
     at = 0
-    while m := PACKED.search(data, at):
-        if (opened := unpack(data, m.start(), max_bytes)) is None:
-            at = m.start() + 1
-            continue
-        plain, at = opened
-        place = origin(m.start(), at)
-        yield Layer(plain, lambda a, b, place=place: place)
+    while m := PACKED.search(layer.data, at):
+        plain, end, at = unpack(layer.data, m.start())
+        if plain:
+            place = layer.origin(m.start(), end)
+            yield Layer(plain, (lambda a, b, place=place: place, None), True)
 
 
-def _base64_stretches(data: bytes) -> Iterator[tuple[array, int, int]]:
+def _base64_stretches(data: Data, fixed: bool) -> Iterator[tuple[array, int, int]]:
     """(starts of the lines, their width, end) of every base64 stretch.
 
     Each line is a stretch of its own.  Lines of one width and the line after
-    them, if it is no longer, are also a stretch together.
+    them, if it is no longer, are also a stretch together.  If ``fixed``, only
+    the first line's start is given.
     """
     joined = 0
     for m in BASE64.finditer(data):
@@ -137,31 +212,44 @@ def _base64_stretches(data: bytes) -> Iterator[tuple[array, int, int]]:
             size = line.end(1) - line.start(1)
             if size > width:
                 break
-            starts.append(line.start(1))
+            if not fixed:
+                starts.append(line.start(1))
             end = line.end(1)
             if size == width:
                 joined = end
-        if len(starts) > 1:
+        if end > m.end():
             yield starts, width, end
 
 
+def _from_base64(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The bytes of base64 in either alphabet; white space and an odd last character do not count."""
+    rest = b""
+    for piece in pieces:
+        rest += piece.translate(URL_SAFE, b" \t\r\n=")
+        whole = len(rest) // 4 * 4
+        yield binascii.a2b_base64(rest[:whole])
+        rest = rest[whole:]
+    if len(rest) > 1:
+        yield binascii.a2b_base64(rest + b"=" * (4 - len(rest)))
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
-    data, origin = layer
-    for starts, width, end in _base64_stretches(data):
-        body = b"".join(data[at:min(at + width, end)] for at in starts).rstrip(b"=").translate(URL_SAFE)
-        body = body[:len(body) - (len(body) % 4 == 1)]
-        raw = binascii.a2b_base64(body + b"=" * (-len(body) % 4))
+    for starts, width, end in _base64_stretches(layer.data, layer.fixed):
+        raw = held(_from_base64(cut(layer.data, starts[0], end)))
         if len(raw) < SHORTEST and not PACKED.match(raw):
             continue
+        if layer.fixed:
+            yield layer._replace(data=raw)
+            continue
 
         def source(a: int, b: int, starts: array = starts, width: int = width, end: int = end,
                    size: int = len(raw)) -> tuple[int, int]:
             if (a, b) == (0, size):
-                return origin(starts[0], end)
+                return starts[0], end
             first, last = a // 3 * 4 + a % 3, (b - 1) // 3 * 4 + (b - 1) % 3 + 1
-            return origin(starts[first // width] + first % width, starts[last // width] + last % width + 1)
+            return starts[first // width] + first % width, starts[last // width] + last % width + 1
 
-        yield Layer(raw, source)
+        yield Layer(raw, (source, layer.steps))
 
 
 def decode_layers(layer: Layer) -> Iterator[Layer]:
@@ -175,19 +263,18 @@ def decode_layers(layer: Layer) -> Iterator[Layer]:
     yield from _base64_layers(layer)
 
 
-def find_secrets(text: str | None, max_bytes: int = 1 << 24) -> list[tuple[int, str, int, int]]:
+def find_secrets(text: str | None) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, depth) of every secret, by start and kind; depth 0 is the text itself.
 
     Positions count the original text's characters, the end exclusive.  The
-    same place and kind is reported once, at its smallest depth.  Compressed
-    data that unpacks to more than ``max_bytes`` stays closed.
+    same place and kind is reported once, at its smallest depth.
     """
     if not text:
         return []
     data = text.encode("utf-8", "surrogatepass")
     found = {place: 0 for place in scan(data)}
     seen: dict[tuple, int] = {}
-    work = [decode_layers(Layer(data, lambda a, b: (a, b)))]
+    work = [decode_layers(Layer(data))]
     while work:
         layer = next(work[-1], None)
         if layer is None:
@@ -203,7 +290,7 @@ def find_secrets(text: str | None, max_bytes: int = 1 << 24) -> list[tuple[int,
         for start, kind, end in scan(layer.data):
             first, last = layer.origin(start, end)
             found[first, kind, last] = min(depth, found.get((first, kind, last), depth))
-        work.append(chain(decode_layers(layer), _unpacked_layers(layer, max_bytes)))
+        work.append(chain(decode_layers(layer), _unpacked_layers(layer)))
     if len(data) > len(text):
         at = count = 0
         characters = {}
