@@ -32,6 +32,14 @@ def test_near_duplicate_groups(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    other = "a wholly different text about rivers and boats that nobody else in this table has written down"
+    alone = "some numbers and colours were put in this row so that it resembles none of the others at all"
+    rows = [(None, PROSE), (1, PROSE), (None, other), (None, other), (None, alone), (2, alone + " twice over"), (2, other[::-1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), max_bits=0)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter({rows[1], rows[2], rows[4], rows[5], rows[6]})
+
+
 def test_crowded_lists_link_the_same_groups(spark):
     rng = np.random.default_rng(0)
     base = rng.integers(-2 ** 62, 2 ** 62, 12)

@@ -19,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.columns import free_name, per_value, utf8
@@ -110,6 +110,21 @@ def group_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "family"})
 
 
+def _fingerprint_families(docs: DataFrame, shingle: int, max_bits: int, text: str,
+                          least: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their fingerprint but without ``text``, and (fingerprint, least) of every fingerprint.
+
+    ``least`` is the smallest value of that column in the fingerprint's family.
+    """
+    prints = stored(docs.withColumn("fingerprint", per_value(lambda t: fingerprint(t, shingle), "bigint")(
+        utf8(text))).drop(text), "fingerprints")
+    firsts = prints.groupBy("fingerprint").agg(F.min(least).alias("first"))
+    families = stored(firsts.join(group_fingerprints(prints, max_bits), "fingerprint", "left")
+                      .withColumn("family", F.coalesce("family", "fingerprint")), "families")
+    names = families.groupBy("family").agg(F.min("first").alias("least"))
+    return prints, families.join(names, "family").select("fingerprint", "least")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row; component_id is the smallest id in its group.
@@ -118,33 +133,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id
     a group of such rows alone has a null component_id.  Null and empty texts
     have fingerprint 0 and form a group.
     """
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), per_value(lambda t: fingerprint(t, shingle), "bigint")(
-        utf8(text)).alias("fingerprint")), "fingerprints")
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    families = stored(least.join(group_fingerprints(prints, max_bits), "fingerprint", "left")
-                      .withColumn("family", F.coalesce("family", "fingerprint")), "families")
-    names = families.groupBy("family").agg(F.min("least").alias("component_id"))
-    named = families.join(names, "family").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints, named = _fingerprint_families(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
+                                          shingle, max_bits, "text", F.col("doc_id"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of the smallest id.
 
-    A row that repeats its id and belongs to the group again is a copy and
-    goes too.  All columns stay as they are.
+    Rows without an id come after those with one; among rows of one id, or of
+    none, the text's digest decides.  All columns stay as they are.
     """
-    groups = stored(near_duplicates(docs, shingle, max_bits, doc_id, text), "groups")
-    own, copies = free_name(docs.columns, "own_id"), free_name(docs.columns, "copies")
-    id_rows = groups.groupBy(F.col("doc_id").alias(own)).agg(
-        F.count("*").alias(copies), F.max(F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))).alias("keep"))
-    noted = id_rows.where(~F.col("keep") | (F.col(copies) > 1)).withColumn(
-        copies, F.when(F.col("keep"), F.col(copies)).otherwise(0)).drop("keep")
-    marked = docs.join(noted, docs[doc_id].eqNullSafe(noted[own]), "left").drop(own)
+    digest = F.coalesce(F.md5(utf8(text)), F.lit(""))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), digest.alias("digest"), F.col(text).alias("text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    prints, named = _fingerprint_families(rows, shingle, max_bits, "text", order)
+    own, code, copies = (free_name(docs.columns, name) for name in ("own_id", "own_digest", "copies"))
+    keep = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("digest") == F.col("least.digest"))
+    noted = (prints.join(named, "fingerprint").groupBy(F.col("doc_id").alias(own), F.col("digest").alias(code))
+             .agg(F.count("*").alias(copies), F.max(keep).alias("keep"))
+             .where(~F.col("keep") | (F.col(copies) > 1))
+             .withColumn(copies, F.when(F.col("keep"), F.col(copies)).otherwise(0)).drop("keep"))
+    noted = stored(noted, "copies")
+    marked = docs.join(noted, (digest == noted[code]) & docs[doc_id].eqNullSafe(noted[own]), "left").drop(own, code)
     once = marked.where(F.col(copies).isNull()).drop(copies)
-    again = marked.where(F.col(copies) > 0).drop(copies)
-    return once.union(again.dropDuplicates([doc_id]))
+    again = marked.where(F.col(copies) > 0).drop(copies).withColumn(code, digest)
+    return once.union(again.dropDuplicates([doc_id, code]).drop(code))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
