@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import itertools
 import os
 import random
 import urllib.parse
@@ -169,12 +170,30 @@ def test_equal_beginnings_are_equal_strings():
 
 
 def test_sources_stay_within_a_block_of_their_weights():
-    whole = mixing.whole_weights({"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.01}, 97)
+    whole = {"a": 49, "b": 30, "c": 17, "d": 1}
     slots = mixing.one_period(whole)
     for n in range(1, 98):
         assert all(abs(slots[:n].count(s) - w * n / 97) < 1 for s, w in whole.items())
 
 
+def test_sources_do_not_drift_from_their_exact_weights():
+    rng = random.Random(6)
+    cases = [{"a": 0.9995, "b": 0.0004, "c": 0.0001}, {str(i): rng.random() ** 4 + 1e-6 for i in range(300)}]
+    for weights in cases:
+        total, counts, slots = sum(weights.values()), dict.fromkeys(weights, 0), 0
+        plan = mixing.plan_periods(dict.fromkeys(weights, 10 ** 9), weights, 100)
+        for start, shares in itertools.islice(plan, 400):
+            assert start == slots
+            rows = [dict(zip(("source_name", "first", "n"), share, strict=True)) for share in shares]
+            for source, block, offset in mixing.place_blocks(rows):
+                assert (block, offset) == (counts[source], slots - start)
+                counts[source] += 1
+                slots += 1
+                assert abs(counts[source] - weights[source] / total * slots) < 2
+            assert slots == start + 100
+            assert all(abs(n - weights[s] / total * slots) < 1 + 1e-6 for s, n in counts.items())
+
+
 def test_archive_records_round_trip_in_any_chunks():
     blocks = [b"", b"x" * 70_000, b"a\r\n\r\nb", bytes(range(256))]
     archive = b"".join(warc.write_record([("WARC-Type", "resource")], b) + warc.EMPTY_MEMBER for b in blocks)

@@ -3,43 +3,54 @@
 Each source's documents are cut into blocks, and a stretch of output has one
 slot per block.  A source of weight w may place its i-th block (from 0) no
 earlier than slot floor(i / w) and must have placed it before slot
-ceil((i + 1) / w).  Filling each slot with the released block of the earliest
-deadline keeps every source, at every point of the output, less than one block
-away from its weight.
-
-Weights are whole numbers that add up to the length of a period, after which
-every source is exactly on target and the schedule repeats; one period is
-worked out and applied to all blocks by a join.  When a source runs out, the
-others go on in a new phase, in proportion to their weights.
+ceil((i + 1) / w).  Serving released blocks by the earliest deadline keeps every
+source less than one block away from its weight.
+
+This is done twice.  First, periods of many slots are dealt out to the sources
+by their exact weights, so that at the end of each period every source is less
+than one block off, however long the output.  Then the slots within each period
+are dealt out by the period's whole numbers of blocks, which many tasks do side
+by side; inside a period a source is less than two blocks off.  When a source
+runs out, the others go on in a new phase, in proportion to their weights.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.columns import free_name
+from touchcredit.llm.columns import free_name, per_value
 from touchcredit.llm.tables import stored
 
-PHASES = "source_name string, phase int, first bigint, until bigint, weight bigint, start bigint, period bigint"
-SLOTS = "source_name string, phase int, turn bigint, offset bigint"
+PERIODS = "start bigint, shares array<struct<source_name: string, first: bigint, n: bigint>>"
+PLACED = "array<struct<source_name: string, block: bigint, offset: bigint>>"
 
 
-def whole_weights(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Weights as whole numbers, at least 1 each, that add up to ``period`` (or the number of sources)."""
-    total = sum(weights.values())
-    period = max(period, len(weights))
-    exact = {s: w / total * period for s, w in weights.items()}
-    whole = {s: max(1, int(x)) for s, x in exact.items()}
-    while (gap := period - sum(whole.values())):
-        step = 1 if gap > 0 else -1
-        able = [s for s in whole if step > 0 or whole[s] > 1]
-        for s in sorted(able, key=lambda s: (step * (whole[s] - exact[s]), s))[:abs(gap)]:
-            whole[s] += step
-    return whole
+def period_shares(weights: Mapping[str, float], period: int) -> Iterator[dict[str, int]]:
+    """How many blocks each source has placed by the end of each period, without end.
+
+    The numbers add up to the slots so far, and each is less than one away from
+    its exact share of them.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(parts.values())
+    placed, slots = dict.fromkeys(parts, 0), 0
+    while True:
+        slots += period
+        due = {s: part * slots // total for s, part in parts.items()}
+        placed = {s: max(n, due[s]) for s, n in placed.items()}
+        released = [s for s, part in parts.items() if placed[s] == due[s] and part * slots % total]
+        deadline = lambda s: -(-(due[s] + 1) * total // (parts[s] * period))
+        for s in sorted(released, key=lambda s: (deadline(s), s))[:slots - sum(placed.values())]:
+            placed[s] += 1
+        yield dict(placed)
 
 
 def one_period(weights: Mapping[str, int]) -> list[str]:
@@ -62,30 +73,30 @@ def one_period(weights: Mapping[str, int]) -> list[str]:
     return slots
 
 
-def plan_phases(blocks: Mapping[str, int], weights: Mapping[str, float], period: int) -> tuple[list, list]:
-    """Rows of ``PHASES`` and ``SLOTS`` that place every block.
+def plan_periods(blocks: Mapping[str, int], weights: Mapping[str, float], period: int) -> Iterator[tuple[int, list]]:
+    """Rows of ``PERIODS`` that place every block: the first slot, and each source's first block and number of blocks.
 
-    A phase lasts whole periods, up to that in which some source runs out.  In
-    it a source's blocks ``first`` to ``until`` take turns: block b has turn
-    (b - first) % weight of its period, and ``offset`` is that turn's slot.
+    A phase lasts whole periods, up to that in which some source runs out.
     """
-    stretches, slots = [], []
-    left, done, start, phase = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, 0
-    while left:
-        whole = whole_weights({s: weights[s] for s in left}, period)
-        length = sum(whole.values())
-        rounds = min(-(-n // whole[s]) for s, n in left.items())
-        turns = dict.fromkeys(left, 0)
-        for offset, source in enumerate(one_period(whole)):
-            slots.append((source, phase, turns[source], offset))
-            turns[source] += 1
-        for source, weight in whole.items():
-            until = done[source] + rounds * weight
-            stretches.append((source, phase, done[source], until, weight, start, length))
-            done[source] = until
-        start, phase = start + rounds * length, phase + 1
-        left = {s: blocks[s] - done[s] for s in left if blocks[s] > done[s]}
-    return stretches, slots
+    done, start = dict.fromkeys(blocks, 0), 0
+    while left := [s for s, n in blocks.items() if n > done[s]]:
+        before, earlier = {s: done[s] for s in left}, dict.fromkeys(left, 0)
+        for placed in period_shares({s: weights[s] for s in left}, period):
+            yield start, [(s, before[s] + earlier[s], placed[s] - earlier[s]) for s in left if placed[s] > earlier[s]]
+            start, earlier = start + period, placed
+            done.update((s, before[s] + placed[s]) for s in left)
+            if any(done[s] >= blocks[s] for s in left):
+                break
+
+
+def place_blocks(shares: list[dict]) -> list[tuple[str, int, int]]:
+    """(source, block, slot within the period) of a period's blocks."""
+    turn = {share["source_name"]: share["first"] for share in shares}
+    placed = []
+    for offset, source in enumerate(one_period({share["source_name"]: share["n"] for share in shares})):
+        placed.append((source, turn[source], offset))
+        turn[source] += 1
+    return placed
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source",
@@ -118,20 +129,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     weights = weights or {name: n ** 0.5 for name, n in sizes.items()}
     if missing := [name for name in sizes if not weights.get(name, 0) > 0]:
         raise ValueError(f"these sources have no weight: {', '.join(sorted(missing))}")
-    stretches, slots = plan_phases({s: -(-n // block_docs) for s, n in sizes.items()}, weights, period)
-    stretches, slots = spark.createDataFrame(stretches, PHASES), spark.createDataFrame(slots, SLOTS)
+    plan = spark.createDataFrame(plan_periods({s: -(-n // block_docs) for s, n in sizes.items()}, weights, period), PERIODS)
+    slots = (plan.select("start", F.inline(per_value(place_blocks, PLACED)("shares")))
+             .select("source_name", "block", (F.col("start") + F.col("offset")).alias("slot")))
+    first = F.floor(F.col("before") / block_docs)
+    spans = starts.select("source_name", "bucket", F.explode(F.sequence(
+        first, F.floor((F.col("before") + F.col("n") - 1) / block_docs))).alias("block"))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("block", "slot"))), lambda x: x["slot"])
+    placed = stored(spans.join(slots, ["source_name", "block"]).groupBy("source_name", "bucket")
+                    .agg(in_order.alias("slots")).join(starts, ["source_name", "bucket"])
+                    .select("source_name", "bucket", "before", first.alias("first"), "slots"), "slots")
     own = Window.partitionBy("source_name", "bucket").orderBy("hash", "id")
-    number = F.col("before") + F.col("number") - 1
-    block = F.floor(F.col("at") / block_docs)
-    in_phase = (F.col("block") >= F.col("first")) & (F.col("block") < F.col("until"))
-    turn = F.col("block") - F.col("first")
-    return (rows.withColumn("number", F.row_number().over(own)).join(starts, ["source_name", "bucket"])
-            .withColumn("at", number).withColumn("block", block)
-            .join(stretches, "source_name").where(in_phase)
-            .withColumn("turn", turn % F.col("weight")).withColumn("round", F.floor(turn / F.col("weight")))
-            .join(slots, ["source_name", "phase", "turn"])
-            .select("row.*", (F.col("start") + F.col("round") * F.col("period") + F.col("offset")).alias(slot),
-                    (F.col("at") % block_docs).cast("int").alias(place)))
+    at = F.col("before") + F.col("number") - 1
+    block = F.floor(at / block_docs) - F.col("first")
+    return (rows.withColumn("number", F.row_number().over(own)).join(placed, ["source_name", "bucket"])
+            .select("row.*", F.get("slots", block.cast("int")).alias(slot), (at % block_docs).cast("int").alias(place)))
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
