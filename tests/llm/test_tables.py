@@ -133,6 +133,15 @@ def test_column_operators_keep_odd_rows(spark, docs):
     assert judged.where("quality between 0 and 1").count() == 8
 
 
+def test_short_items_are_not_cut_out_of_other_texts(spark):
+    items = spark.createDataFrame([(1, "lazy dog"), (2, PROSE)], "item_id long, text string")
+    long = "this text goes on about other things for a good while, " * 3
+    texts = spark.createDataFrame([(1, f"a lazy dog. {long}"), (2, "The lazy dog!"), (3, f"{long}{PROSE}. {long}")],
+                                  "doc_id long, text string")
+    assert sorted(tuple(r) for r in decontamination.decontaminate(spark, texts, items).collect()) == [
+        (1, f"a lazy dog. {long}"), (3, f"{long}. {long}")]
+
+
 def test_toxicity_learns_words_and_scores_odd_rows(spark, docs):
     # Made-up insults stand for toxic words.
     rows = [(i, f"{PROSE} {i} {'you blorgwit' if i % 4 == 0 else 'you friend'}") for i in range(80)]

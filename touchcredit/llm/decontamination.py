@@ -182,6 +182,17 @@ def match_benchmark(spark: SparkSession, docs: DataFrame, items: DataFrame, text
     return docs
 
 
+def long_runs(hits: list[dict], min_words: int) -> list[dict]:
+    """The hits that stand in a row of ``min_words`` or more."""
+    runs: list[list[dict]] = []
+    for hit in hits:
+        if runs and hit["word"] == runs[-1][-1]["word"] + 1:
+            runs[-1].append(hit)
+        else:
+            runs.append([hit])
+    return [hit for run in runs if len(run) >= min_words for hit in run]
+
+
 def cut_spans(text: str, hits: list[dict]) -> str:
     """``text`` without its hit words and what lies between neighbouring ones."""
     kept, at, last = [], 0, None
@@ -197,13 +208,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, items: DataFrame, text:
     """Cut benchmark passages of ``min_words`` words or more out of the texts.
 
     A text of which more than ``max_coverage`` of the words are hit is dropped
-    whole.  Texts without a hit, null and
-    empty ones included, stay as they are; so do all other columns.
+    whole; items of fewer than ``min_words`` words count for this, but are not
+    cut out of other texts.  Texts without a hit, null and empty ones included,
+    stay as they are; so do all other columns.
     """
     found = match_benchmark(spark, docs, items, text, window=min_words)
     into = found.columns[-1]
     hits = F.col(into)["hits"]
-    cut = per_value(lambda v: cut_spans(v["text"], v["hits"]) if v else None, "string")
+    cut = per_value(lambda v: cut_spans(v["text"], long_runs(v["hits"], min_words)) if v else None, "string")
     changed = F.when(F.size(hits) > 0, F.struct(F.col(text).alias("text"), hits.alias("hits")))
     return (found.where(F.size(hits) <= F.lit(max_coverage) * F.col(into)["n_words"])
             .withColumn(text, F.when(F.size(hits) > 0, cut(changed)).otherwise(F.col(text)))
