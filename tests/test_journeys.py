@@ -1,9 +1,11 @@
 """Paths and cohorts of a few made-up users, with the expected rows written out."""
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 from tests.rows import attrs, clickstream, ts
 from touchcredit.operators import journeys
+from touchcredit.plans import reports
 
 
 def _clicks(spark):
@@ -48,3 +50,51 @@ def test_split_revenue(spark):
     rows = journeys.split_touch_revenue(_clicks(spark), purchases).collect()
     # The buyers of p1 are u, with two touches by then, and w, with one.
     assert {tuple(r) for r in rows} == {("1", "a", 4.0, 1), ("2", "b", 4.0, 1), ("1", "b", 4.0, 1), (None, None, 15.0, 3)}
+
+
+def test_removal_effect_of_a_worked_example(spark):
+    # From the start 3 of 4 users go to a, 1 to b.  From a, 2 of 4 steps convert, 1 goes to b, 1 stays at a.
+    # From b, 1 of 2 steps converts.  So a wins with 5/6, b with 1/2 and the start with 3/4 * 5/6 + 1/4 * 1/2 = 3/4.
+    paths = spark.createDataFrame([(["a"], 1, 1), (["a", "a"], 1, 1), (["a", "b"], 1, 0), (["b"], 1, 1)],
+                                  "path array<string>, users long, converted long")
+    found = {r["channelId"]: (round(r["removalEffect"], 9), round(r["share"], 9))
+             for r in journeys.channel_removal_effect(paths).collect()}
+    # Without a only start-b-conversion is left, 1/8.  Without b, a wins with 2/3, so the start with 1/2.
+    assert found == {"a": (round(5 / 6, 9), round(5 / 7, 9)), "b": (round(1 / 3, 9), round(2 / 7, 9))}
+    nobody = journeys.channel_removal_effect(paths.withColumn("converted", paths.converted * 0)).collect()
+    assert {tuple(r) for r in nobody} == {("a", None, None), ("b", None, None)}
+    assert journeys.channel_removal_effect(paths.limit(0)).count() == 0
+
+
+def test_removal_effect_equals_a_long_walk(spark, data_root):
+    paths = reports.conversion_paths(spark, f"{data_root}/sf0.01")
+    rows = paths.collect()
+
+    def chance(removed):
+        steps = defaultdict(Counter)
+        for path, users, converted in rows:
+            walk = [("start",), *path]
+            for a, b in zip(walk, path, strict=False):
+                steps[a][("loss",) if b == removed else b] += users
+            steps[walk[-1]].update({("won",): converted, ("loss",): users - converted})
+        at, won = Counter({("start",): 1.0}), 0.0
+        for _ in range(400):
+            after = Counter()
+            for state, p in at.items():
+                total = sum(steps[state].values())
+                for target, n in steps[state].items():
+                    after[target] += p * n / total
+            won += after.pop(("won",), 0)
+            after.pop(("loss",), 0)
+            at = after
+        return won
+
+    whole = chance(None)
+    for r in journeys.channel_removal_effect(paths).collect():
+        assert abs(r["removalEffect"] - (1 - chance(r["channelId"]) / whole)) < 1e-6
+
+
+def test_lag_from_first_touch_to_first_purchase(spark):
+    rows = journeys.first_touch_lag(_clicks(spark)).collect()
+    # u buys after 35 hours; v and w bought before their first touch; the user without an id buys after a day.
+    assert {tuple(r) for r in rows} == {("1", "a", 1, *[35 * 3600.0] * 3), ("1", "c", 1, *[86400.0] * 3)}

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from touchcredit.operators import compare, rollups, sessions
+from touchcredit.functions.attributes import with_attribute_ids
+from touchcredit.operators import clickstream, compare, metrics, rollups, sessions
 from touchcredit.operators.channels import channel_spelling_map
 
 
@@ -44,3 +45,29 @@ def test_table_comparison_finds_differences(spark):
     b = spark.createDataFrame([("x", 1), ("z", 3)], "k string, v int")
     assert compare.table_diff(a, b).count() > 0
     assert compare.table_diff(a, a).count() == 0
+
+
+def test_attribute_keys_of_any_name(spark):
+    rows = [("u", "1", "view", '{"price": 1.5, "Campaign_ID": 7, "note": null}'), ("u", "1", "view", '{"price": 1.5, "Campaign_ID": 7, "note": null}'),
+            ("u", "2", "view", '{"price": 1.50, "campaign_id": "332"}'), ("v", "3", "view", "{'price': '1.5', 'campaign_id': 332}"),
+            ("v", "4", None, '{"price": -0, "note": ""}'), ("v", "5", None, '{"price": 0'), ("v", "6", None, ""), ("v", "7", None, None),
+            ("v", "8", None, "{'note': 'he wrote \"price\": 2.0, twice'}"), ("v", "9", None, '{"a": {"price": 3}}')]
+    found = clickstream.attribute_key_inventory(spark.createDataFrame(rows, "userId string, eventId string, eventType string, attributes string"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("price", "view", 3, 2, 2), ("Campaign_ID", "view", 1, 1, 1), ("campaign_id", "view", 2, 2, 1),
+        ("price", None, 1, 1, 1), ("note", None, 2, 1, 2), ("a", None, 1, 1, 1)}
+
+
+def test_numbers_keep_their_literal_text(spark):
+    texts = ['{"campaign_id": -0, "channel_id": 1.50}', "{'campaign_id': 1e5, 'channel_id': 'say \"x\": 2.0, ok'}",
+             '{"campaign_id": 01, "channel_id": 2}', '{"campaign_id": 12345678901234567890123, "channel_id": "' + "\\u00e9" * 9000 + '"}']
+    ids = with_attribute_ids(spark.createDataFrame([(t,) for t in texts], "attributes string")).collect()
+    assert [tuple(r)[:2] for r in ids] == [("-0", "1.50"), ("1e5", 'say "x": 2.0, ok'), (None, None), ("12345678901234567890123", "é" * 9000)]
+
+
+def test_unbeaten_channels_keep_ties_and_null_campaigns(spark):
+    counts = spark.createDataFrame([("1", "a", 3), ("1", "b", 3), ("1", None, 2), ("2", None, 1), (None, "a", 4), (None, "b", 5)],
+                                   "campaignId string, channelId string, sessionNum long")
+    expected = {("1", "a", 3), ("1", "b", 3), ("2", None, 1), (None, "b", 5)}
+    assert {tuple(r) for r in metrics.unbeaten_channels(counts).collect()} == expected
+    assert {tuple(r) for r in metrics.keep_group_max(counts).collect()} == expected

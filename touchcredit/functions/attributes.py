@@ -1,8 +1,8 @@
 """Reading the JSON ``attributes`` of clickstream events.
 
-Only three keys matter: ``campaign_id``, ``channel_id`` and ``purchase_id``.
-The JSON is parsed with ``from_json`` into a struct of those three keys, which
-keeps the work JVM-side and inside whole-stage code generation:
+Attribution needs three keys: ``campaign_id``, ``channel_id`` and ``purchase_id``.
+The JSON is parsed with ``from_json`` into a struct of those three keys (or, for
+other keys, into a map), which keeps the work JVM-side:
 
 * strings may use single or double quotes (Spark's JSON reader allows both);
 * numbers come back as their literal text (``332`` gives ``'332'``, ``1.50``
@@ -24,19 +24,24 @@ from pyspark.sql import functions as F
 # mark.  Spark's reader ignores what follows a complete value, so only a text
 # that is exactly one value leaves the mark in second and last place.
 _END = "_end"
-_ELEMENTS = f"array<struct<campaign_id string, channel_id string, purchase_id string, {_END} string>>"
+_IDS = f"struct<campaign_id string, channel_id string, purchase_id string, {_END} string>"
 
-# An id written as a number with a fraction or exponent.  It is put in the
-# quotes of its key before parsing, since the reader would print it anew.
-_FRACTION_ID = (r"""(["'])(campaign_id|channel_id|purchase_id)\1(\s*:\s*)"""
-                r"""(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])""")
+# A number where a value stands, after all strings and other text since the last
+# one.  Numbers are put in quotes before parsing, since the reader would print
+# them anew; text inside strings stays as it is, as do malformed numbers.
+_NUMBER = (r"""(?s)\G((?:[^"'0-9-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+)"""
+           r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])""")
+
+
+def _elements(attributes: Column | str, kind: str) -> Column:
+    """``attributes`` as an array of ``kind``: the object itself, then the end mark."""
+    text = F.regexp_replace(attributes, _NUMBER, '$1"$2"')
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<{kind}>", {"allowSingleQuotes": "true"})
 
 
 def attribute_elements(attributes: Column | str = "attributes") -> Column:
     """Parse ``attributes`` into an array: the struct of the three ids, then the end mark."""
-    text = F.regexp_replace(attributes, _FRACTION_ID, "$1$2$1$3$1$4$1")
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), _ELEMENTS,
-                       {"allowSingleQuotes": "true"})
+    return _elements(attributes, _IDS)
 
 
 def with_attribute_ids(df: DataFrame, attributes: str = "attributes",
@@ -77,9 +82,13 @@ def is_purchase_reference(purchase: Column | str = "purchaseId") -> Column:
 
 
 def attribute_map(attributes: Column | str = "attributes") -> Column:
-    """All attributes as a ``map<string,string>`` (numbers as text); null for
-    empty, null or malformed text.  For ad-hoc keys beyond the three ids."""
-    return F.from_json(attributes, "map<string,string>", {"allowSingleQuotes": "true"})
+    """All top-level attributes as a ``map<string,string>``, for keys beyond the three ids.
+
+    Strings come as written, numbers as their literal text, nested values as
+    JSON text.  Empty, null and malformed text gives null.
+    """
+    parsed = _elements(attributes, "map<string,string>")
+    return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, F.lit(1)), F.lit(_END)), F.get(parsed, F.lit(0)))
 
 
 def attribute_lookup(attributes_map: Column | str, key: str) -> Column:

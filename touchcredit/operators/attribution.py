@@ -53,8 +53,8 @@ def attribute_all_touches(purchases: DataFrame, clickstream: DataFrame,
     return pairs.select(*PURCHASE_COLUMNS, F.col("userId").alias("sessionId"), "campaignId", "channelId")
 
 
-def user_first_touch(clickstream: DataFrame) -> DataFrame:
-    """Per touched user: the earliest touch and, independently, the earliest purchase reference.
+def user_first_events(clickstream: DataFrame) -> DataFrame:
+    """Per touched user: the earliest touch and, independently, the earliest purchase reference and its time.
 
     Candidates are events with a non-null ``eventTime``, ordered by
     (eventTime, eventId).  ``min_by`` aggregates are combined map-side, so a
@@ -67,11 +67,16 @@ def user_first_touch(clickstream: DataFrame) -> DataFrame:
                      "campaignId", "channelId")
     per_user = ids.groupBy("userId").agg(
         F.min_by(touch, F.when(is_touch(), order)).alias("touch"),
-        F.min_by(F.col("purchaseId"), F.when(is_purchase_reference(), order)).alias("firstPurchaseId"),
+        F.min_by(F.struct("purchaseId", "eventTime"), F.when(is_purchase_reference(), order)).alias("purchase"),
     )
     return (per_user.where(F.col("touch").isNotNull())
-            .select("userId", "touch.firstTouchEventId", "touch.firstTouchTime",
-                    "touch.campaignId", "touch.channelId", "firstPurchaseId"))
+            .select("userId", "touch.*", F.col("purchase.purchaseId").alias("firstPurchaseId"),
+                    F.col("purchase.eventTime").alias("firstPurchaseTime")))
+
+
+def user_first_touch(clickstream: DataFrame) -> DataFrame:
+    """Per touched user: the earliest touch and the earliest purchase id referenced."""
+    return user_first_events(clickstream).drop("firstPurchaseTime")
 
 
 def attribute_first_touch(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:

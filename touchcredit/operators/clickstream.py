@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
+from touchcredit.functions.attributes import attribute_map, is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.functions.parsing import utc_date
 
 
@@ -84,3 +84,19 @@ def clickstream_quality_report(clickstream: DataFrame) -> DataFrame:
                  flag(F.col("unreadable")).alias("unreadable"),
                  flag(is_touch()).alias("touches"),
                  flag(is_purchase_reference()).alias("references")))
+
+
+def attribute_key_inventory(clickstream: DataFrame) -> DataFrame:
+    """Per attribute key and event type: the distinct events, users and values that it occurs with.
+
+    Any key counts, also one that no report reads, so that misspelt and new keys
+    show.  An event carries a key unless the value is a JSON null.  Values are
+    told apart by their digests, so that long texts are not shuffled.
+    """
+    # The map is a column of its own first, so that each text is parsed once.
+    entries = (clickstream.select("userId", "eventId", "eventType", attribute_map("attributes").alias("entries"))
+               .select("userId", "eventId", "eventType", F.explode("entries").alias("attributeKey", "value"))
+               .where(F.col("value").isNotNull()))
+    return entries.groupBy("attributeKey", "eventType").agg(
+        F.count_distinct("eventId").alias("events"), F.count_distinct("userId").alias("users"),
+        F.count_distinct(F.md5("value")).alias("distinctValues"))

@@ -5,12 +5,14 @@ Copies of one event (same ``eventId``) count once throughout.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.functions.parsing import utc_date
-from touchcredit.operators.attribution import user_first_touch
+from touchcredit.operators.attribution import user_first_events, user_first_touch
 from touchcredit.operators.clickstream import count_where
 from touchcredit.operators.skew import salted_join
 
@@ -43,6 +45,71 @@ def conversion_paths(clickstream: DataFrame, purchases: DataFrame) -> DataFrame:
     return users.groupBy("path").agg(F.count(F.lit(1)).alias("users"), count_where(F.col("won")).alias("converted"))
 
 
+def path_steps(paths: DataFrame) -> DataFrame:
+    """(origin, target, users, converted): how many users take each step of the paths, and how many of them convert.
+
+    Paths begin at a null origin and end at a null target.
+    """
+    step = F.explode(F.arrays_zip(F.concat(F.array(F.lit(None)), "path").alias("origin"),
+                                  F.concat("path", F.array(F.lit(None))).alias("target")))
+    return (paths.select("users", "converted", step.alias("step"))
+            .groupBy("step.origin", "step.target").agg(F.sum("users").alias("users"), F.sum("converted").alias("converted")))
+
+
+def removal_effects(steps: pa.Table) -> pa.Table:
+    """(channelId, removalEffect, share) of every channel, from all of ``path_steps``.
+
+    The steps are an absorbing random walk.  With N the expected number of visits
+    to each channel from each start, the chance to meet a channel c at all is
+    N[start, c] / N[c, c], and what the walk gains after meeting it is what would
+    be lost without it.
+    """
+    rows = steps.to_pylist()
+    names = sorted({r["target"] for r in rows} - {None})
+    place = {name: i for i, name in enumerate([None, *names])}
+    walk, wins = np.zeros((len(place), len(place))), np.zeros(len(place))
+    for r in rows:
+        if r["target"] is None:
+            wins[place[r["origin"]]] = r["converted"]
+        else:
+            walk[place[r["origin"]], place[r["target"]]] = r["users"]
+    leaving = walk.sum(1)
+    for r in rows:
+        leaving[place[r["origin"]]] += r["users"] if r["target"] is None else 0
+    leaving = np.maximum(leaving, 1)
+    visits = np.linalg.inv(np.eye(len(place)) - walk / leaving[:, None])
+    chance = visits @ (wins / leaving)
+    lost = (visits[0] / np.diag(visits) * chance)[1:]
+    known = bool(names) and chance[0] > 0
+    effect = lost / chance[0] if known else [None] * len(names)
+    share = lost / lost.sum() if known else effect
+    return pa.table([pa.array(names, pa.string()), pa.array(effect, pa.float64()), pa.array(share, pa.float64())],
+                    ["channelId", "removalEffect", "share"])
+
+
+def channel_removal_effect(paths: DataFrame) -> DataFrame:
+    """Per channel: by which part the chance of a purchase would fall if the channel led nowhere.
+
+    ``paths`` are those of ``conversion_paths``.  They are counted down to the
+    steps between pairs of channels first, and only that matrix, whose size
+    depends on the number of channel names alone, goes to one task to be solved.
+    """
+    return path_steps(paths).groupBy().applyInArrow(removal_effects, "channelId string, removalEffect double, share double")
+
+
+def first_touch_lag(clickstream: DataFrame) -> DataFrame:
+    """Per campaign and channel of users' first touches: buyers and quartiles of the seconds to their first purchase.
+
+    Users whose first purchase came before any touch have no lag.  The quartiles
+    are lags that occur, within 0.01 % of the exact rank.
+    """
+    seconds = (F.unix_micros("firstPurchaseTime") - F.unix_micros("firstTouchTime")) / F.lit(1e6)
+    quartiles = F.percentile_approx("lag", [0.25, 0.5, 0.75], 10_000)
+    return (user_first_events(clickstream).withColumn("lag", seconds).where("lag >= 0").groupBy("campaignId", "channelId")
+            .agg(F.count(F.lit(1)).alias("buyers"), quartiles.alias("q"))
+            .select("campaignId", "channelId", "buyers", *[F.col("q")[i].alias(f"p{25 * (i + 1)}") for i in range(3)]))
+
+
 def split_touch_revenue(clickstream: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per campaign and channel: confirmed revenue, each purchase split evenly over its buyers' earlier touches.
 

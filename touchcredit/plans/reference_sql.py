@@ -365,3 +365,16 @@ FROM attributed_purchases GROUP BY campaignId, channelId"""
 RECONCILE_CSV_PARQUET_REPORT = """
 SELECT CAST(NULL AS VARCHAR) AS campaignId, CAST(NULL AS DOUBLE) AS billingSum,
        CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS side WHERE false"""
+
+UNBEATEN_CHANNELS = """
+WITH counts AS (SELECT campaignId, channelId, count(*) AS sessionNum FROM attributed_purchases GROUP BY ALL)
+SELECT * FROM counts c
+WHERE sessionNum >= ALL (SELECT sessionNum FROM counts o WHERE o.campaignId IS NOT DISTINCT FROM c.campaignId)"""
+
+ATTRIBUTE_KEY_INVENTORY = f"""
+WITH {_IDS},
+entries AS (SELECT userId, eventId, eventType, j, unnest(json_keys(j)) AS attributeKey FROM ev WHERE j IS NOT NULL),
+vals AS (SELECT *, json_extract_string(j, '$."' || attributeKey || '"') AS v FROM entries)
+SELECT attributeKey, eventType, count(DISTINCT eventId) AS events, count(DISTINCT userId) AS users,
+       count(DISTINCT v) AS distinctValues
+FROM vals WHERE v IS NOT NULL GROUP BY attributeKey, eventType"""

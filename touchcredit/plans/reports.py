@@ -67,6 +67,10 @@ def clickstream_quality_report(spark, data_dir):
     return cs.clickstream_quality_report(clickstream(spark, data_dir))
 
 
+def attribute_key_inventory(spark, data_dir):
+    return cs.attribute_key_inventory(clickstream(spark, data_dir))
+
+
 def user_attribute_set(spark, data_dir):
     return user_sets.user_attribute_set(clickstream(spark, data_dir))
 
@@ -95,6 +99,14 @@ def conversion_paths(spark, data_dir):
     return journeys.conversion_paths(clickstream(spark, data_dir), purchases(spark, data_dir))
 
 
+def channel_removal_effect(spark, data_dir):
+    return journeys.channel_removal_effect(conversion_paths(spark, data_dir))
+
+
+def first_touch_lag(spark, data_dir):
+    return journeys.first_touch_lag(clickstream(spark, data_dir))
+
+
 def split_touch_revenue(spark, data_dir):
     return journeys.split_touch_revenue(clickstream(spark, data_dir), purchases(spark, data_dir))
 
@@ -286,6 +298,11 @@ def campaign_channel_billed_counts(spark, data_dir):
     return metrics.channel_counts(stored_attribution(spark, data_dir), "billed")
 
 
+def unbeaten_channels(spark, data_dir):
+    """Per campaign, the channels that no other channel of it beats in attribution rows."""
+    return metrics.unbeaten_channels(metrics.channel_counts(stored_attribution(spark, data_dir)))
+
+
 def distinct_attribution_rows(spark, data_dir):
     return stored_attribution(spark, data_dir).distinct()
 
