@@ -3,9 +3,12 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pytest
+
+from tests.frames import duckdb_rows
 from tests.rows import attrs, clickstream, ts
 from touchcredit.operators import journeys
-from touchcredit.plans import reports
+from touchcredit.plans import reference_sql, reports
 
 
 def _clicks(spark):
@@ -98,3 +101,13 @@ def test_lag_from_first_touch_to_first_purchase(spark):
     rows = journeys.first_touch_lag(_clicks(spark)).collect()
     # u buys after 35 hours; v and w bought before their first touch; the user without an id buys after a day.
     assert {tuple(r) for r in rows} == {("1", "a", 1, *[35 * 3600.0] * 3), ("1", "c", 1, *[86400.0] * 3)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_revenue_equals_pairing_every_purchase_with_every_touch(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    found = {(r[0], r[1]): (r[2], r[3]) for r in reports.split_touch_revenue(spark, data_dir).collect()}
+    _, rows = duckdb_rows(reference_sql.SPLIT_TOUCH_REVENUE_BY_PAIRS, data_dir)
+    assert found.keys() == {tuple(r[:2]) for r in rows}
+    for campaign, channel, revenue, purchases in rows:
+        assert found[campaign, channel] == (pytest.approx(revenue), purchases)

@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.functions.attributes import is_touch, with_attribute_ids
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import metrics, rollups, sessions, user_sets
-from touchcredit.operators.skew import heavy_keys, salted_join
+from touchcredit.operators.clickstream import restore_copies
+from touchcredit.operators.skew import fan_out_join, heavy_keys
 from touchcredit.plans import reports
 from touchcredit.streaming import jobs
 from tests.frames import multiset_diff, spark_rows
@@ -31,13 +33,32 @@ def test_split_fanout_join_equals_plain_join(spark, data_root):
 
 def test_key_with_few_rows_but_many_pairs_is_split(spark):
     left = spark.createDataFrame([("k", str(i)) for i in range(40)] + [("j", "x"), (None, "y")], "key string, id string")
-    right = spark.createDataFrame([("k", i) for i in range(40)] + [("k", 1), ("j", 3)], "key string, v int")
-    assert [tuple(r) for r in heavy_keys(left, right, "key", 100).collect()] == [("k", 5)]
-    out = salted_join(left, right, "key", 100)
+    right = spark.createDataFrame([("k", i) for i in range(40)] + [("k", 1), ("j", 3), (None, 4)], "key string, v int")
+    one = lambda df: df.withColumn("copies", F.lit(1))
+    assert [tuple(r) for r in heavy_keys(one(left), one(right), "key", 100).collect()] == [("k", 4, 5)]
+    out = fan_out_join(left, right, "key", 100)
     assert out.columns == ["key", "id", "v"]
     assert multiset_diff(spark_rows(out), spark_rows(left.join(right, "key"))) == ""
 
 
+@pytest.mark.parametrize("touches, references", [(3, 100_000), (100_000, 2), (400, 500)])
+def test_equal_rows_of_one_key_are_split(spark, touches, references):
+    left = spark.range(touches).select(F.lit("u").alias("userId"), F.lit("1").alias("campaignId"))
+    right = spark.range(references).select(F.lit("u").alias("userId"), F.lit("p").alias("purchaseId"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = fan_out_join(left, right, "userId", 10_000)
+        by_task = [r["count"] for r in out.groupBy(*out.columns, F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(by_task) == touches * references
+    assert len(by_task) > 4 and max(by_task) < 0.6 * sum(by_task)
+
+
 def test_campaign_revenue_beyond_a_single_amount_ranks(spark):
     touch, buy = '{"campaign_id": "1", "channel_id": "c"}', '{"purchase_id": "p"}'
     clicks = spark.createDataFrame([("u", f"t{i}", touch) for i in range(30)] + [("u", "b", buy)],
@@ -74,6 +95,16 @@ def test_session_buckets_do_not_change_sessions(spark, data_root):
     assert multiset_diff(spark_rows(minute), spark_rows(week)) == ""
 
 
+def test_crowded_hours_are_cut_into_slices(spark, data_root):
+    _, clicks = _inputs(spark, data_root)
+    whole = sessions.sessionize_clickstream(clicks, bucket_seconds=30 * 86400)
+    columns = ["userId", "eventId", "eventTime", "eventType"]
+    cut = sessions.assign_sessions(clicks, columns, bucket_seconds=30 * 86400, slice_rows=20)
+    assert multiset_diff(spark_rows(restore_copies(cut).select(*whole.columns)), spark_rows(whole)) == ""
+    slices = sessions._with_slices(clicks.where("eventTime is not null"), 30 * 86400, 20).groupBy("userId", "__bucket", "__slice").count()
+    assert slices.agg(F.max("count")).first()[0] <= 40 < clicks.groupBy("userId").count().agg(F.max("count")).first()[0]
+
+
 def test_pandas_attribute_sets_equal_builtin(spark, data_root):
     _, clicks = _inputs(spark, data_root)
     assert multiset_diff(spark_rows(user_sets.user_attribute_set_pandas(clicks)),

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.operators.clickstream import purchase_refs
 from touchcredit.operators.sessions import session_openings, sessionized_events
-from touchcredit.operators.skew import PAIRS_PER_PART, salted_join
+from touchcredit.operators.skew import PAIRS_PER_PART, fan_out_join
+from touchcredit.workspace import stored
 
 PURCHASE_COLUMNS = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
 ATTRIBUTION_COLUMNS = PURCHASE_COLUMNS + ["sessionId", "campaignId", "channelId"]
@@ -42,14 +43,16 @@ def attribute_all_touches(purchases: DataFrame, clickstream: DataFrame,
                           pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """All-touches attribution: one row per (record, reference, touch of the same user).
 
-    The fan-out join on ``userId`` splits users with more than
-    ``pairs_per_part`` rows of output over several tasks (see
-    :mod:`touchcredit.operators.skew`).
+    The clickstream is read once, for its touches and references; both sides of
+    the fan-out are small tables stored before they are joined.  The join counts
+    equal rows first and splits users with more than ``pairs_per_part`` rows of
+    output over several tasks (see :mod:`touchcredit.operators.skew`).
     """
-    matched = matched_purchases(purchases, clickstream)
-    touches = with_attribute_ids(clickstream.select("userId", "eventId", "attributes")).where(is_touch())
-    pairs = salted_join(touches.select("userId", "eventId", "campaignId", "channelId"), matched,
-                        "userId", pairs_per_part)
+    ids = stored(with_attribute_ids(clickstream.select("userId", "attributes"))
+                 .where(is_touch() | is_purchase_reference()), "attribute-ids")
+    refs = ids.where(is_purchase_reference()).select("userId", "purchaseId")
+    matched = stored(purchases.select(*PURCHASE_COLUMNS).join(refs, "purchaseId"), "matched-purchases")
+    pairs = fan_out_join(ids.where(is_touch()).select("userId", "campaignId", "channelId"), matched, "userId", pairs_per_part)
     return pairs.select(*PURCHASE_COLUMNS, F.col("userId").alias("sessionId"), "campaignId", "channelId")
 
 

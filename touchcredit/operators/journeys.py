@@ -14,9 +14,11 @@ from touchcredit.functions.attributes import is_purchase_reference, is_touch, wi
 from touchcredit.functions.parsing import utc_date
 from touchcredit.operators.attribution import user_first_events, user_first_touch
 from touchcredit.operators.clickstream import count_where
-from touchcredit.operators.skew import salted_join
+from touchcredit.operators.skew import running_sums
+from touchcredit.workspace import stored
 
 EVENT = ["userId", "eventId", "eventTime", "attributes"]
+PAIR = ["campaignId", "channelId"]
 
 
 def _month(time: str) -> Column:
@@ -115,21 +117,49 @@ def split_touch_revenue(clickstream: DataFrame, purchases: DataFrame) -> DataFra
 
     Purchases without an earlier touch go whole to a row without campaign and
     channel, so that all rows add up to the revenue billed.
+
+    Purchases and touches are never paired.  A first run along each user's
+    timeline counts the touches up to every purchase, which gives the share that
+    each of them earns.  A second run, backwards, adds up the shares of all later
+    purchases at every touch.  It also counts those purchases at the user's first
+    touch of each campaign and channel; only purchases that several users refer
+    to are joined with such first touches, to be counted once.
     """
     record = ["purchaseId", "purchaseTime", "billingCost"]
     records = purchases.where("isConfirmed and billingCost is not null").select(*record).distinct()
-    events = with_attribute_ids(clickstream.select(*EVENT))
+    events = stored(with_attribute_ids(clickstream.select(*EVENT)).where(is_touch() | is_purchase_reference()), "journey-events")
     buyers = events.where(is_purchase_reference()).select("userId", "purchaseId").distinct()
-    touches = (events.where(is_touch() & F.col("eventTime").isNotNull())
-               .select("userId", "eventId", "eventTime", "campaignId", "channelId").distinct())
-    credits = (salted_join(records.join(buyers, "purchaseId"), touches, "userId")
-               .where(F.col("eventTime") <= F.col("purchaseTime"))
-               .groupBy(*record, "campaignId", "channelId").agg(F.count(F.lit(1)).alias("touches")))
-    share = F.col("touches") / F.sum("touches").over(Window.partitionBy(*record))
-    return (records.join(credits, record, "left")
-            .withColumn("revenue", F.col("billingCost") * F.coalesce(share, F.lit(1.0)))
-            .groupBy("campaignId", "channelId")
-            .agg(F.sum("revenue").alias("revenue"), F.count_distinct("purchaseId").alias("purchases")))
+    touches = (events.where(is_touch() & F.col("eventTime").isNotNull()).select("userId", "eventId", "eventTime", *PAIR).distinct()
+               .groupBy("userId", F.col("eventTime").alias("at"), *PAIR).agg(F.count(F.lit(1)).alias("touches")))
+    bought = stored(records.where("purchaseTime is not null").join(buyers, "purchaseId"), "bought")
+
+    # At equal times a touch comes before the purchase, which it still earns from.
+    counted = running_sums(touches.select("userId", "at", "touches", F.lit(0).alias("turn"), *[F.lit(None).alias(c) for c in record])
+                           .union(bought.select("userId", "purchaseTime", F.lit(0), F.lit(1), *record)),
+                           "userId", "at", ["touches"], "turn").where("turn = 1")
+    credited = stored(counted.groupBy(*record).agg(F.sum("touches").alias("touches")).where("touches > 0"), "credited")
+
+    none = F.lit(0)
+    asks = lambda df, touches, first: df.select("userId", "at", F.lit(1).alias("turn"), *PAIR, touches.alias("touches"),
+                                                first.alias("first"), F.lit(0.0).alias("share"), none.alias("earned"), none.alias("purchases"))
+    gives = lambda df, share, earned, purchases: df.select("userId", F.col("purchaseTime").alias("at"), none, *[F.lit(None)] * 2, none, none,
+                                                           share, earned, purchases)
+    first = touches.groupBy("userId", *PAIR).agg(F.min("at").alias("at"))
+    last = (bought.groupBy("purchaseId", "userId").agg(F.max("purchaseTime").alias("purchaseTime"))
+            .withColumn("buyers", F.count(F.lit(1)).over(Window.partitionBy("purchaseId"))))
+    line = (asks(touches, F.col("touches"), none).union(asks(first, none, F.lit(1)))
+            .union(gives(bought.join(credited, record), F.col("billingCost") / F.col("touches"), F.lit(1), none))
+            .union(gives(last.where("buyers = 1"), F.lit(0.0), none, F.lit(1))))
+    earned = running_sums(line, "userId", "at", ["share", "earned", "purchases"], "turn", backwards=True)
+    shared = (last.where("buyers > 1").join(first, "userId").where("at <= purchaseTime")
+              .groupBy(*PAIR).agg(F.count_distinct("purchaseId").alias("purchases")))
+    rest = records.join(credited, record, "left_anti")
+    by_pair = (earned.where("turn = 1 and earned > 0")
+               .select(*PAIR, (F.col("share") * F.col("touches")).alias("revenue"), (F.col("purchases") * F.col("first")).alias("purchases"))
+               .union(shared.select(*PAIR, F.lit(0.0), "purchases")))
+    return (by_pair.groupBy(*PAIR).agg(F.sum("revenue").alias("revenue"), F.sum("purchases").alias("purchases"))
+            .union(rest.groupBy().agg(F.lit(None), F.lit(None), F.sum("billingCost"), F.count_distinct("purchaseId"))
+                   .where(F.col("sum(billingCost)").isNotNull())))
 
 
 def channel_cohort_activity(clickstream: DataFrame) -> DataFrame:

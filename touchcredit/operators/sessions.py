@@ -20,9 +20,11 @@ into time buckets (an hour by default):
    state into the next bucket;
 3. an event's state is its in-bucket marker if any, else the carried state.
 
-Work per task is bounded by a bucket of one user, and the carry table has one
-row per active (user, bucket).  Copies of an event (same ``eventId``) are
-collapsed first and restored at the end.
+A bucket in which a user has more than ``SLICE_ROWS`` rows is cut further, into
+slices between quantiles of its event times, and the state is carried from slice
+to slice.  So work per task is bounded however crowded an hour is, and the carry
+table has one row per active (user, bucket) or slice.  Copies of an event (same
+``eventId``) are collapsed first and restored at the end.
 """
 
 from __future__ import annotations
@@ -33,8 +35,11 @@ from pyspark.sql import functions as F
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.functions.parsing import utc_date
 from touchcredit.operators.clickstream import count_where, restore_copies
+from touchcredit.workspace import stored
 
 DEFAULT_BUCKET_SECONDS = 3600
+SLICE_ROWS = 100_000
+_CUTS = [i / 256 for i in range(1, 256)]
 _OPEN, _OTHER, _CLOSE = 0, 1, 2
 
 
@@ -53,51 +58,64 @@ def _distinct_events(clickstream: DataFrame, columns: list[str]) -> DataFrame:
     return clickstream.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _with_bucket(df: DataFrame, bucket_seconds: int) -> DataFrame:
-    bucket_micros = int(bucket_seconds) * 1_000_000
-    return df.withColumn("__bucket", F.floor(F.unix_micros("eventTime") / F.lit(bucket_micros)))
-
+def _with_slices(df: DataFrame, bucket_seconds: int, slice_rows: int) -> DataFrame:
+    """``df`` with ``__bucket`` and, counted from 0 within it, ``__slice``.
 
-def assign_sessions(rows: DataFrame, columns: list[str],
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    Rows of equal time share a slice.  Only crowded buckets have more than one.
+    """
+    bucket_micros = int(bucket_seconds) * 1_000_000
+    bucket, micros = ["userId", "__bucket"], F.unix_micros("eventTime")
+    df = df.withColumn("__bucket", F.floor(micros / F.lit(bucket_micros)))
+    crowded = stored(df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows), "crowded-hours")
+    if crowded.isEmpty():
+        return df.withColumn("__slice", F.lit(0))
+    cuts = stored(df.join(crowded, bucket, "left_semi").groupBy(*bucket)
+                  .agg(F.percentile_approx(micros, _CUTS, 10_000).alias("__cuts")), "slices")
+    passed = F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<bigint>")), lambda cut: cut < micros))
+    return df.join(cuts, bucket, "left").withColumn("__slice", passed).drop("__cuts")
+
+
+def assign_sessions(rows: DataFrame, columns: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Distinct events of ``rows`` (copies collapsed, counted in ``copies``) with ``sessionId``.
 
     ``rows`` are clickstream rows holding at least userId, eventId, eventTime
     and eventType; ``columns`` are the columns kept.  Copies share userId and
-    eventTime, so they land in the same (user, bucket) partition and are
-    collapsed there without a shuffle of their own.
+    eventTime, so they land in the same slice of a bucket and are collapsed
+    there without a shuffle of their own.
     """
+    part = ["userId", "__bucket", "__slice"]
     order = ["eventTime", "__kind", "eventId"]
     # State left by a marker: inside the session it opened, or outside ('').
     marker = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
               .when(F.col("__kind") == _CLOSE, F.lit("")))
-    timed = _with_bucket(rows.select(*columns).where(F.col("eventTime").isNotNull()), bucket_seconds)
+    timed = _with_slices(rows.select(*columns).where(F.col("eventTime").isNotNull()), bucket_seconds, slice_rows)
 
-    events = (timed.repartition("userId", "__bucket")
-              .groupBy("userId", "__bucket", *[c for c in columns if c != "userId"])
+    events = (timed.repartition(*part)
+              .groupBy(*part, *[c for c in columns if c != "userId"])
               .agg(F.count(F.lit(1)).alias("copies"))
               .withColumn("__kind", _kind())
               .withColumn("__marker", marker))
-    before = (Window.partitionBy("userId", "__bucket").orderBy(*order)
+    before = (Window.partitionBy(*part).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     events = events.withColumn("__prev", F.last("__marker", ignorenulls=True).over(before))
 
-    # The state each bucket leaves behind (null: the bucket has no marker),
-    # carried into the user's next bucket.  Copies do not change it, so the
+    # The state each slice leaves behind (null: the slice has no marker),
+    # carried into the user's next slice.  Copies do not change it, so the
     # summary is taken over raw rows and combined map-side.
-    carry_out = (timed.select("userId", "__bucket", "eventId", "eventTime", "eventType")
+    carry_out = (timed.select(*part, "eventId", "eventTime", "eventType")
                  .withColumn("__kind", _kind())
-                 .groupBy("userId", "__bucket")
+                 .groupBy(*part)
                  .agg(F.max_by(marker, F.when(marker.isNotNull(), F.struct(*order))).alias("__out")))
-    earlier = (Window.partitionBy("userId").orderBy("__bucket")
+    earlier = (Window.partitionBy("userId").orderBy("__bucket", "__slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_in = (carry_out.withColumn("__in", F.last("__out", ignorenulls=True).over(earlier))
-                .select("userId", "__bucket", "__in"))
+                .select(*part, "__in"))
 
     state = F.coalesce(F.col("__prev"), F.col("__in"))
     session = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
                .when(state != "", state))
-    assigned = (events.join(carry_in, ["userId", "__bucket"], "left")
+    assigned = (events.join(carry_in, part, "left")
                 .withColumn("sessionId", session)
                 .select(*columns, "copies", "sessionId"))
     untimed = (_distinct_events(rows.select(*columns).where(F.col("eventTime").isNull()), columns)

@@ -7,7 +7,11 @@ Campaign, channel and purchase ids share one set, sorted by code point.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,9 @@ from pyspark.sql.functions import pandas_udf
 from touchcredit.functions.attributes import with_attribute_ids
 
 
+PARTIAL_IDS = 1_000_000
+
+
 def _contributions(clickstream: DataFrame) -> DataFrame:
     ids = with_attribute_ids(clickstream.select("userId", "attributes"))
     ids_of_event = (F.when(F.col("campaignId").isNotNull(),
@@ -35,18 +42,43 @@ def user_attribute_set(clickstream: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("attributeSet")))
 
 
+def _partial_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(userId, initial, ids) of a task's users: their distinct ids by first character, passed on when they grow many."""
+    sets: dict[tuple[str | None, str], set[str]] = defaultdict(set)
+
+    def rows() -> pa.RecordBatch:
+        keys = list(sets)
+        return pa.record_batch([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
+                                pa.array([list(sets[k]) for k in keys], pa.list_(pa.string()))], names=["userId", "initial", "ids"])
+
+    size = 0
+    for batch in batches:
+        for user, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i in ids or [""]:
+                held = sets[user, i[:1]]
+                size -= len(held)
+                held.update(ids and [i])
+                size += len(held)
+        if size > PARTIAL_IDS:
+            yield rows()
+            sets.clear()
+            size = 0
+    yield rows()
+
+
 @pandas_udf(T.ArrayType(T.StringType()))
-def _sorted_distinct(values: pd.Series) -> list:
-    return sorted(set(values.dropna()))
+def _merged(partial: pd.Series) -> list:
+    return sorted(set().union(*partial))
 
 
 def user_attribute_set_pandas(clickstream: DataFrame) -> DataFrame:
-    """The same sets through a grouped-aggregate pandas UDF.
+    """The same sets, gathered in Python step by step.
 
-    A pandas aggregate has no map-side phase, so (user, id) pairs are first
-    deduplicated by Spark; the UDF then sees each user's distinct ids only.
+    Each task first gathers its own rows' ids per user.  Those partial sets are
+    merged per user and first character of the ids, so that no group holds all
+    ids of a large account; the merged parts, in order, make up the user's set.
     """
-    pairs = (_contributions(clickstream)
-             .select("userId", F.explode_outer("ids").alias("id"))
-             .distinct())
-    return pairs.groupBy("userId").agg(_sorted_distinct("id").alias("attributeSet"))
+    partial = _contributions(clickstream).mapInArrow(_partial_sets, "userId string, initial string, ids array<string>")
+    merged = partial.groupBy("userId", "initial").agg(_merged("ids").alias("ids"))
+    parts = F.array_sort(F.collect_list(F.struct("initial", "ids")))
+    return merged.groupBy("userId").agg(F.flatten(parts["ids"]).alias("attributeSet"))

@@ -378,3 +378,17 @@ vals AS (SELECT *, json_extract_string(j, '$."' || attributeKey || '"') AS v FRO
 SELECT attributeKey, eventType, count(DISTINCT eventId) AS events, count(DISTINCT userId) AS users,
        count(DISTINCT v) AS distinctValues
 FROM vals WHERE v IS NOT NULL GROUP BY attributeKey, eventType"""
+
+# Sums of shares differ in their last digits, so this one is compared approximately.
+SPLIT_TOUCH_REVENUE_BY_PAIRS = f"""
+WITH {_IDS}, {_PURCHASES},
+r AS (SELECT row_number() OVER () AS id, * FROM (
+        SELECT DISTINCT purchaseId, purchaseTime, billingCost FROM p WHERE isConfirmed AND billingCost IS NOT NULL)),
+t AS (SELECT DISTINCT userId, eventId, eventTime, campaignId, channelId FROM ids WHERE campaignId IS NOT NULL AND channelId IS NOT NULL),
+pairs AS (SELECT r.*, t.campaignId, t.channelId, count(*) OVER (PARTITION BY r.id) AS n
+          FROM r JOIN (SELECT DISTINCT userId, purchaseId FROM ids) b ON b.purchaseId = r.purchaseId
+                 JOIN t ON t.userId = b.userId AND t.eventTime <= r.purchaseTime)
+SELECT campaignId, channelId, sum(billingCost / n) AS revenue, count(DISTINCT purchaseId) AS purchases FROM pairs GROUP BY ALL
+UNION ALL
+SELECT NULL, NULL, sum(billingCost), count(DISTINCT purchaseId) FROM r
+WHERE id NOT IN (SELECT id FROM pairs) HAVING count(*) > 0"""
