@@ -33,15 +33,20 @@ _NUMBER = (r"""(?s)\G((?:[^"'0-9-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*
            r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])""")
 
 
-def _elements(attributes: Column | str, kind: str) -> Column:
-    """``attributes`` as an array of ``kind``: the object itself, then the end mark."""
-    text = F.regexp_replace(attributes, _NUMBER, '$1"$2"')
+def _quoted_numbers(attributes: Column | str) -> Column:
+    return F.regexp_replace(attributes, _NUMBER, '$1"$2"')
+
+
+def _elements(text: Column, kind: str) -> Column:
+    """JSON text as an array of ``kind``: the object itself, then the end mark."""
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<{kind}>", {"allowSingleQuotes": "true"})
 
 
 def attribute_elements(attributes: Column | str = "attributes") -> Column:
     """Parse ``attributes`` into an array: the struct of the three ids, then the end mark."""
-    return _elements(attributes, _IDS)
+    text = F.col(attributes) if isinstance(attributes, str) else attributes
+    has_ids = text.contains("campaign_id") | text.contains("channel_id") | text.contains("purchase_id")
+    return _elements(F.when(has_ids, _quoted_numbers(text)).otherwise(text), _IDS)
 
 
 def with_attribute_ids(df: DataFrame, attributes: str = "attributes",
@@ -87,7 +92,7 @@ def attribute_map(attributes: Column | str = "attributes") -> Column:
     Strings come as written, numbers as their literal text, nested values as
     JSON text.  Empty, null and malformed text gives null.
     """
-    parsed = _elements(attributes, "map<string,string>")
+    parsed = _elements(_quoted_numbers(attributes), "map<string,string>")
     return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, F.lit(1)), F.lit(_END)), F.get(parsed, F.lit(0)))
 
 

@@ -66,7 +66,7 @@ def _with_slices(df: DataFrame, bucket_seconds: int, slice_rows: int) -> DataFra
     bucket_micros = int(bucket_seconds) * 1_000_000
     bucket, micros = ["userId", "__bucket"], F.unix_micros("eventTime")
     df = df.withColumn("__bucket", F.floor(micros / F.lit(bucket_micros)))
-    crowded = stored(df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows), "crowded-hours")
+    crowded = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows)
     if crowded.isEmpty():
         return df.withColumn("__slice", F.lit(0))
     cuts = stored(df.join(crowded, bucket, "left_semi").groupBy(*bucket)
