@@ -101,7 +101,7 @@ def test_compressed_data_is_read_to_its_end():
 
 def test_many_layers_of_escapes():
     found = secrets.find_secrets(f"%{'25' * 1100}70{SECRET[1:]}")
-    assert [depth for _, kind, _, depth in found if kind == "assign"] == [1101]
+    assert [depth for _, kind, _, depth in found if kind == "assign"] == [2]
 
 
 def test_open_secrets():
@@ -202,3 +202,17 @@ def test_archive_records_round_trip_in_any_chunks():
         assert [r.block for r in warc.read_records(chunks)] == blocks
     with pytest.raises(ValueError):
         list(warc.read_records([archive[:-40]]))
+
+
+@pytest.mark.parametrize("nested, plain", [
+    ("%" + "25" * 250_000 + "41", "A"), ("\\u005c" + "u005c" * 50_000 + "u0041", "A"), ("&#38;" + "#38;" * 100_000 + "#65;", "A"),
+    ("%" * 100_000 + "3" * 99_999 + "41", "A"), ("%5c%75%300%25341", "A"), ("50% {x}; %zz \\u12", "50% {x}; %zz \\u12")])
+def test_escapes_nested_to_any_depth_are_undone_at_once(nested, plain):
+    data, done, at = nested.encode(), [], 0
+    for start, end, raw in secrets._innermost(data):
+        done += [data[at:start], raw]
+        at = end
+    assert b"".join([*done, data[at:]]).decode() == plain
+    found = secrets.find_secrets(f"token={nested}bcdefghi89")  # a made-up token
+    assert len(found) < 8
+    assert ("assign", 6 + len(nested) + 10) in {(kind, last) for _, kind, last, _ in found} or plain != "A"

@@ -24,7 +24,7 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,12 @@ ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
 PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,65536}")
 ESCAPE = re.compile(rb"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+#: A stretch in which escapes may hide in each other, and the longer escapes that can end at its last character.
+NESTED = re.compile(rb"[%\\&][%\\&#ux{};0-9A-Fa-f]{2,1048575}")
+ENDING = re.compile(rb"(?:\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});)\Z")
+LONGEST_ESCAPE = 11
+HEX_DIGITS = frozenset(b"0123456789ABCDEFabcdef")
+ESCAPE_ENDS = HEX_DIGITS | frozenset(b"};")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: The next line of wrapped base64; the dashes that close a PEM block are none.
 NEXT_LINE = re.compile(rb"[ \t]*\r?\n[ \t]*(?!-----)([A-Za-z0-9+/_-]+={0,2})")
@@ -155,6 +161,41 @@ def _code_point(m: re.Match) -> bytes:
     return chr(number).encode("utf-8", "surrogatepass") if number <= 0x10FFFF else b"\xff"
 
 
+def _innermost(data: Data) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, bytes) of every stretch of escapes, undone until none is left, however deep they lie in each other.
+
+    Characters are taken one by one, and whenever the last ones make up an
+    escape, what it stands for takes their place.  So each character is handled
+    once, not once a layer.
+    """
+    for stretch in NESTED.finditer(data):
+        last, begins, ends, raw = bytearray(), array("q"), array("q"), []
+        for at, code in enumerate(stretch[0], stretch.start()):
+            last.append(code)
+            begins.append(at)
+            ends.append(at + 1)
+            raw.append(None)
+            while len(last) > 2 and last[-1] in ESCAPE_ENDS:
+                if last[-3] == 37 and last[-2] in HEX_DIGITS and last[-1] in HEX_DIGITS:
+                    size, plain = 3, bytes([int(last[-2:], 16)])
+                elif last[-1] not in HEX_DIGITS or 92 in last[-6:-3:2]:
+                    if not (m := ENDING.search(last[-LONGEST_ESCAPE:])):
+                        break
+                    size, plain = len(m[0]), _code_point(m)
+                else:
+                    break
+                begin = begins[-size]
+                del last[-size:], begins[-size:], ends[-size:], raw[-size:]
+                last.append(plain[0])
+                begins.append(begin)
+                ends.append(at + 1)
+                raw.append(plain)
+        for undone, items in groupby(range(len(last)), lambda i: raw[i] is not None):
+            if undone:
+                items = list(items)
+                yield begins[items[0]], ends[items[-1]], b"".join(raw[i] for i in items)
+
+
 def unpack(data: Data, at: int) -> tuple[Data, int, int]:
     """(content, end, where to look on) of the gzip or zlib data at ``at``.
 
@@ -252,9 +293,16 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
         yield Layer(raw, (source, layer.steps))
 
 
-def decode_layers(layer: Layer) -> Iterator[Layer]:
-    """Every layer that one decoding step makes of ``layer``, compressed data aside."""
+def decode_layers(layer: Layer, decoded: bool = True) -> Iterator[Layer]:
+    """Every layer that one decoding step makes of ``layer``, compressed data aside.
+
+    In a layer that was decoded itself, all escapes left are undone at once.
+    """
     data = layer.data
+    if decoded:
+        yield from _replaced(layer, _innermost(data))
+        yield from _base64_layers(layer)
+        return
     if data.find(b"%") >= 0:
         yield from _replaced(layer, ((m.start(), m.end(), binascii.unhexlify(m[0].replace(b"%", b"")))
                                      for m in PERCENT.finditer(data)))
@@ -266,6 +314,7 @@ def decode_layers(layer: Layer) -> Iterator[Layer]:
 def find_secrets(text: str | None) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, depth) of every secret, by start and kind; depth 0 is the text itself.
 
+    The depth counts decoding steps; escapes within escapes are at most two.
     Positions count the original text's characters, the end exclusive.  The
     same place and kind is reported once, at its smallest depth.
     """
@@ -274,7 +323,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int, int]]:
     data = text.encode("utf-8", "surrogatepass")
     found = {place: 0 for place in scan(data)}
     seen: dict[tuple, int] = {}
-    work = [decode_layers(Layer(data))]
+    work = [decode_layers(Layer(data), decoded=False)]
     while work:
         layer = next(work[-1], None)
         if layer is None:
