@@ -150,5 +150,20 @@ def test_toxicity_learns_words_and_scores_odd_rows(spark, docs):
     index = toxicity.learn_examples(frame, labels)
     assert index.score("a blorgwit!", 15, 0.5)[0] > 0.8 and index.score("a friend", 15, 0.5)[0] < 0.2
     assert toxicity.with_toxicity(docs, index).where("toxicity.score < 0.5").count() == 8
+    found = toxicity.with_toxicity(frame, index).select("doc_id", "text", F.col("toxicity.neighbours")[0].alias("first")).collect()
+    assert all(r["first"]["example"] == str(r["doc_id"]) or r["first"]["cosine"] > 0.999999 for r in found)
     nothing = toxicity.learn_examples(frame, labels.limit(0))
     assert toxicity.with_toxicity(docs, nothing).where("toxicity.score = 0").count() == 8
+
+
+def test_toxic_texts_of_ordinary_words_find_themselves(spark):
+    # The toxic texts use the words of the others, in other company.
+    rng = np.random.default_rng(1)
+    words = np.array([a + b for a in ("ba", "ke", "lo", "mu") for b in ("rin", "tas", "vol", "zem", "pik")])
+    rows = [(i, " ".join(rng.choice(words, 12)), int(i % 10 == 0)) for i in range(300)]
+    rows += [(1000 + i, rows[0][1], 1 - i % 2) for i in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.learn_examples(frame, frame)
+    for doc_id, text, toxic in rows[:300]:
+        example, label, cosine = index.score(text, 5, 0.5)[1][0]
+        assert cosine > 0.999999 and (example, label) == (str(doc_id), toxic)

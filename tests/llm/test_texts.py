@@ -3,6 +3,7 @@
 import base64
 import gzip
 import itertools
+import math
 import os
 import random
 import urllib.parse
@@ -140,19 +141,21 @@ def test_posterior_trusts_rules_that_agree():
 
 def test_nearest_examples_equal_a_full_search():
     rng = random.Random(3)
-    weights = {t: rng.uniform(1, 5) for t in "abcdefgh"}
-    draw = lambda: {t: rng.randint(1, 3) for t in rng.sample("abcdefgh", rng.randint(1, 4))}
-    index = toxicity.ExampleIndex(weights, [(str(i), i % 2, draw()) for i in range(300)], 0.1, block=7)
-    stored = [{} for _ in index.examples]
-    for term, blocks in index.blocks.items():
-        for _, posted in blocks.values():
-            for i, weight in posted:
-                stored[i][term] = weight
-    for _ in range(100):
-        query = index.vector(counts := draw())
-        full = sorted(((-round(sum(w * s.get(t, 0) for t, w in query.items()), 9), i) for i, s in enumerate(stored)))
-        near = index.nearest(counts, 10)
-        assert [round(c, 9) for c, _ in near] == [-c for c, _ in full[:10]]
+    weights = {t: rng.uniform(0.01, 5) for t in "abcdefgh"}
+    texts = [{t: rng.randint(1, 3) for t in rng.sample("abcdefgh", rng.randint(1, 4))} for _ in range(300)]
+    postings = [([i for i, text in enumerate(texts) if t in text], [text[t] for text in texts if t in text]) for t in weights]
+    index = toxicity.ExampleIndex(weights, postings, [(str(i), i % 2) for i in range(300)], 0.1, block=7)
+
+    def vector(text):
+        raw = {t: (1 + math.log(n)) * weights[t] for t, n in text.items()}
+        return {t: w / math.hypot(*raw.values()) for t, w in raw.items()}
+
+    stored = [vector(texts[int(name)]) for name, _ in index.examples]
+    for text in texts[:100]:
+        query = vector(text)
+        full = sorted((-round(sum(w * s.get(t, 0) for t, w in query.items()), 9), i) for i, s in enumerate(stored))[:10]
+        near = index.nearest({index.terms[t]: n for t, n in text.items()}, 10)
+        assert near[0][0] == 1 and [c for c, _ in near] == pytest.approx([-c for c, _ in full], abs=2e-9)
 
 
 def test_equal_beginnings_are_equal_strings():

@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts teach which terms (words and word beginnings) mark toxic
-language.  A text is its TF-IDF vector over those terms.  Its score is a vote
-of the labelled examples with the highest cosine, weighted by closeness; the
-examples themselves are the evidence.
+A text is its TF-IDF vector over all words of the labelled examples, and over
+word beginnings that mark toxic language.  Terms that mark it weigh fully and
+all others little, so that a telling word decides where there is one, and the
+whole wording where there is none.  A text's score is a vote of the labelled
+examples with the highest cosine, weighted by closeness; the examples themselves
+are the evidence.
 
 The search is exact.  Examples are numbered so that similar ones are
 neighbours and cut into blocks; the index keeps each term's weights by block,
@@ -13,11 +15,12 @@ opened from the highest bound down until no block left can change the result.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,13 @@ from touchcredit.llm.tables import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
+#: What a term that marks no toxicity weighs, as a part of one that does.
+ORDINARY = 0.02
+#: So many of the most promising blocks are opened before the others are judged.
+FIRST_BLOCKS = 4
 
 SCORED = "struct<score: double, neighbours: array<struct<example: string, toxic: int, cosine: double>>>"
+TERMS = "array<struct<term: string, n: int>>"
 
 
 def terms_of_word(word: str) -> list[str]:
@@ -35,78 +43,118 @@ def terms_of_word(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
-def distinct_terms(text: str | None) -> list[str]:
-    """Every term of a text, once."""
-    return list({term for word in set(WORD.findall((text or "").lower())) for term in terms_of_word(word)})
+def counted_terms(text: str | None) -> list[tuple[str, int]]:
+    """Every term of a text and how often it occurs."""
+    found: Counter[str] = Counter()
+    for word, n in Counter(WORD.findall((text or "").lower())).items():
+        for term in terms_of_word(word):
+            found[term] += n
+    return list(found.items())
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers from each start to its end, and how many there are of each."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes), sizes
+
+
+def best_of(scores: np.ndarray, k: int) -> list[tuple[float, int]]:
+    """The ``k`` highest scores above zero as (score, place), lower places first among equals."""
+    scores = np.round(scores, 9)
+    least = np.partition(scores, -k)[-k] if k < len(scores) else 0
+    place = np.flatnonzero((scores >= least) & (scores > 0))
+    place = place[np.argsort(-scores[place], kind="stable")][:k]
+    return list(zip(scores[place].tolist(), place.tolist(), strict=True))
 
 
 class ExampleIndex:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples."""
-
-    def __init__(self, weights: dict[str, float], examples: list[tuple[str, int, dict[str, int]]],
-                 base_rate: float, block: int = 64):
-        self.weights, self.base_rate = weights, base_rate
-        rows = sorted((sorted(counts, key=lambda t: (-weights[t], t)), name, toxic, counts)
-                      for name, toxic, counts in examples if counts)
-        self.examples = [(name, toxic) for _, name, toxic, _ in rows]
-        #: term -> block -> (highest weight, [(example, weight)])
-        self.blocks: dict[str, dict[int, tuple[float, list[tuple[int, float]]]]] = defaultdict(dict)
-        for i, (*_, counts) in enumerate(rows):
-            for term, weight in self.vector(counts).items():
-                top, posted = self.blocks[term].get(i // block, (0.0, []))
-                posted.append((i, weight))
-                self.blocks[term][i // block] = (max(top, weight), posted)
-        self.terms_by_word: dict[str, tuple[str, ...]] = {}
-
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        """TF-IDF weights of length one."""
-        raw = {t: (1 + math.log(n)) * self.weights[t] for t, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / length for t, w in raw.items()}
-
-    def known_terms(self, text: str) -> dict[str, int]:
+    """Block-max inverted index over the TF-IDF vectors of labelled examples.
+
+    ``postings`` has for each term the places of its examples in ``examples``
+    and how often it occurs there.
+    """
+
+    def __init__(self, weights: dict[str, float], postings: Sequence[tuple[Sequence[int], Sequence[int]]],
+                 examples: Sequence[tuple[str, int]], base_rate: float, block: int = 64):
+        self.terms = {term: i for i, term in enumerate(weights)}
+        self.weights, self.base_rate = np.array(list(weights.values())), base_rate
+        sizes = np.array([len(at) for at, _ in postings], np.int64)
+        term = np.repeat(np.arange(len(sizes)), sizes)
+        place, n = (np.concatenate([np.asarray(p[i]) for p in postings] or [np.zeros(0)]).astype(np.int64) for i in (0, 1))
+        value = (1 + np.log(n)) * self.weights[term]
+        length = np.sqrt(np.bincount(place, value * value, len(examples)))
+        # Examples whose heaviest term is the same become neighbours.
+        heaviest = np.zeros(len(examples), np.int64)
+        order = np.lexsort((term, value))
+        heaviest[place[order]] = term[order]
+        order = np.argsort(heaviest, kind="stable")
+        self.examples = [examples[i] for i in order]
+        number = np.empty_like(order)
+        number[order] = np.arange(len(order))
+        place, value = number[place], value / length[place]
+        order = np.lexsort((place, term))
+        self.place, self.value, term = place[order], value[order], term[order]
+        #: The postings of one term in one block are an entry; terms have entries in a row.
+        key = term * (len(examples) // block + 1) + self.place // block
+        self.entry = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))
+        first = self.entry[:-1]
+        self.entry_block = self.place[first] // block
+        self.entry_top = np.maximum.reduceat(self.value, first) if len(first) else self.value
+        self.entries_of_term = np.searchsorted(term[first], np.arange(len(sizes) + 1))
+        self.terms_by_word: dict[str, tuple[int, ...]] = {}
+
+    def known_terms(self, text: str) -> dict[int, int]:
         """How often each term of the index occurs in a text."""
-        found: Counter[str] = Counter()
+        found: Counter[int] = Counter()
         memory = self.terms_by_word
-        if len(memory) > 1_000_000:
+        if len(memory) > 200_000:
             memory.clear()
         for word, n in Counter(WORD.findall(text.lower())).items():
             terms = memory.get(word)
             if terms is None:
-                terms = memory[word] = tuple(t for t in terms_of_word(word) if t in self.weights)
+                terms = memory[word] = tuple(self.terms[t] for t in terms_of_word(word) if t in self.terms)
             for term in terms:
                 found[term] += n
         return found
 
-    def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
+    def nearest(self, counts: dict[int, int], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of highest cosine as (cosine, example), lower numbers first among equals."""
-        query = self.vector(counts)
-        bounds: dict[int, float] = defaultdict(float)
-        for term, weight in query.items():
-            for block, (top, _) in self.blocks.get(term, {}).items():
-                bounds[block] += weight * top
-        best: list[tuple[float, int]] = []
-        for block in sorted(bounds, key=lambda b: (-bounds[b], b)):
-            if len(best) == k and bounds[block] < best[0][0] - 1e-12:
-                break
-            scores: dict[int, float] = defaultdict(float)
-            for term, weight in query.items():
-                for example, value in self.blocks.get(term, {}).get(block, (0, ()))[1]:
-                    scores[example] += weight * value
-            for example, score in scores.items():
-                entry = (round(score, 12), -example)
-                if len(best) < k:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-        return [(score, -example) for score, example in sorted(best, reverse=True)]
+        term = np.fromiter(counts, np.int64, len(counts))
+        weight = (1 + np.log(np.fromiter(counts.values(), np.int64, len(counts)))) * self.weights[term]
+        weight /= np.sqrt((weight * weight).sum())
+        entry, sizes = spans(self.entries_of_term[term], self.entries_of_term[term + 1])
+        by_entry = np.repeat(weight, sizes)
+        block = self.entry_block[entry]
+        bounds = np.bincount(block, by_entry * self.entry_top[entry])
+        order = np.argsort(-bounds, kind="stable")
+
+        def opened(blocks: np.ndarray) -> np.ndarray:
+            """Every example's cosine, as far as it lies in these blocks."""
+            chosen = np.zeros(len(bounds), bool)
+            chosen[blocks] = True
+            held = chosen[block]
+            posting, sizes = spans(self.entry[entry[held]], self.entry[entry[held] + 1])
+            return np.bincount(self.place[posting], np.repeat(by_entry[held], sizes) * self.value[posting])
+
+        near = best_of(opened(order[:FIRST_BLOCKS]), k)
+        left = np.count_nonzero(bounds >= (near[-1][0] if len(near) == k else 0) - 1e-9)
+        if left <= FIRST_BLOCKS:
+            return near
+        if left <= len(bounds) // 8:
+            return best_of(opened(order[:left]), k)
+        # With most blocks open, whole terms are read faster than their parts.
+        starts, ends = self.entry[self.entries_of_term[term]], self.entry[self.entries_of_term[term + 1]]
+        parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        value = np.concatenate([self.value[part] for part in parts]) * np.repeat(weight, ends - starts)
+        return best_of(np.bincount(np.concatenate([self.place[part] for part in parts]), value), k)
 
     def score(self, text: str | None, k: int, prior: float) -> tuple[float, list[tuple[str, int, float]]]:
         """Probability that a text is toxic, and the examples that voted.
 
-        Votes weigh the square of the cosine; ``prior`` votes go to the share
-        of toxic texts among examples without a known term, which is also the
-        score of such texts, empty and null ones included.
+        Votes weigh the square of the cosine; ``prior`` votes go to the share of
+        toxic texts among all examples, which is also the score of texts without
+        a known word, empty and null ones included.
         """
         counts = self.known_terms(text or "")
         near = self.nearest(counts, k) if counts else []
@@ -124,39 +172,45 @@ def association(toxic: Column, seen: Column, share: float) -> Column:
     return 2 * (log(toxic, own) + log(clean, 1 - own) - log(toxic, F.lit(share)) - log(clean, F.lit(1 - share)))
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000,
+def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000,
                    least_association: float = 15.0) -> ExampleIndex:
-    """Index up to ``max_examples`` labelled texts over up to ``max_terms`` telling terms.
+    """Index up to ``max_examples`` labelled texts over all their words.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic.  The
-    examples are those whose ids have the smallest hashes, each text once.  A
-    term is used if at least half of the examples that have it are toxic and
-    the association is no accident.  Both bounds keep the index small enough
-    to send to every executor.
+    examples are those whose ids have the smallest hashes, each text once; a text
+    with several labels is toxic if at least half of them say so.  A term marks
+    toxicity if at least half of the examples that have it are toxic and the
+    association is no accident.  The bound on the examples keeps the index small
+    enough to send to every executor.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64(F.col("doc_id").cast("string")), "toxic").limit(max_examples))
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                      .dropDuplicates(["text"]), "labelled-examples")
-    total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic or toxic == total:
-        return ExampleIndex({}, [], (toxic or 0) / total if total else 0.0)
-    counts = (examples.select("toxic", F.explode(per_value(distinct_terms, "array<string>")("text")).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic"))
-              .where((F.col("toxic") >= 3) & (2 * F.col("toxic") >= F.col("seen"))))
-    strength = association(F.col("toxic"), F.col("seen"), toxic / total)
-    terms = (counts.withColumn("strength", strength).where(F.col("strength") >= least_association)
-             .orderBy(F.desc("strength"), "term").limit(max_terms).collect())
-    weights = {row["term"]: math.log(1 + total / row["seen"]) for row in terms}
-    reader = ExampleIndex(weights, [], 0.0)
-    vectors = examples.select(F.col("doc_id").cast("string").alias("name"), "toxic",
-                              per_value(lambda t: list(reader.known_terms(t or "").items()),
-                                        "array<struct<term: string, n: int>>")("text").alias("counts"))
-    plain = vectors.where(F.size("counts") == 0).agg(F.avg("toxic")).first()[0] or 0.0
-    rows = vectors.where(F.size("counts") > 0).collect()
-    return ExampleIndex(weights, [(r["name"], r["toxic"], {c["term"]: c["n"] for c in r["counts"]}) for r in rows],
-                        plain)
+    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text")
+                      .agg(F.min("doc_id").cast("string").alias("name"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+                      .withColumn("code", F.xxhash64("text")), "labelled-examples")
+    rows = examples.select("name", "code", "toxic").orderBy("name", "code").collect()
+    known = [(r["name"], r["toxic"]) for r in rows]
+    toxic, total = sum(t for _, t in known), len(known)
+    if not 0 < toxic < total:
+        return ExampleIndex({}, [], known, toxic / total if total else 0.0)
+    place = examples.sparkSession.createDataFrame([(r["name"], r["code"], i) for i, r in enumerate(rows)],
+                                                  "name string, code bigint, place int")
+    terms = (examples.join(F.broadcast(place), ["name", "code"])
+             .select("place", "toxic", F.inline(per_value(counted_terms, TERMS)("text")))
+             .groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic"),
+                                  F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"))
+             .withColumn("strength", association(F.col("toxic"), F.col("seen"), toxic / total))
+             .withColumn("telling", (F.col("toxic") >= 3) & (2 * F.col("toxic") >= F.col("seen"))
+                         & (F.col("strength") >= least_association))
+             .where(F.col("telling") | ~F.col("term").endswith("*"))
+             .select("term", "seen", "telling", "places", "counts").toArrow().sort_by("term"))
+    weights = {term: math.log(1 + total / seen) * (1 if telling else ORDINARY) for term, seen, telling in
+               zip(*(terms[c].to_pylist() for c in ("term", "seen", "telling")), strict=True)}
+    places, counts = (terms[c].combine_chunks() for c in ("places", "counts"))
+    cuts = places.offsets.to_numpy()[1:-1]
+    postings = zip(*(np.split(c.flatten().to_numpy(), cuts) for c in (places, counts)), strict=True)
+    return ExampleIndex(weights, list(postings), known, toxic / total)
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity",
