@@ -102,6 +102,14 @@ class ExampleIndex:
         self.entry_block = self.place[first] // block
         self.entry_top = np.maximum.reduceat(self.value, first) if len(first) else self.value
         self.entries_of_term = np.searchsorted(term[first], np.arange(len(sizes) + 1))
+        self.starts = self.entry[self.entries_of_term]
+        #: Terms of very many examples also have their weights in full rows, which are added up faster.
+        common = np.flatnonzero(sizes > len(examples) / 8)
+        self.row_of_term = np.full(len(sizes), -1)
+        self.row_of_term[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(examples)))
+        held = self.row_of_term[term] >= 0
+        self.rows[self.row_of_term[term[held]], self.place[held]] = self.value[held]
         self.terms_by_word: dict[str, tuple[int, ...]] = {}
 
     def known_terms(self, text: str) -> dict[int, int]:
@@ -123,6 +131,8 @@ class ExampleIndex:
         term = np.fromiter(counts, np.int64, len(counts))
         weight = (1 + np.log(np.fromiter(counts.values(), np.int64, len(counts)))) * self.weights[term]
         weight /= np.sqrt((weight * weight).sum())
+        if weight.max() < 0.5:  # no term stands out, so the bounds would close hardly any block
+            return best_of(self.cosines(term, weight), k)
         entry, sizes = spans(self.entries_of_term[term], self.entries_of_term[term + 1])
         by_entry = np.repeat(weight, sizes)
         block = self.entry_block[entry]
@@ -141,13 +151,15 @@ class ExampleIndex:
         left = np.count_nonzero(bounds >= (near[-1][0] if len(near) == k else 0) - 1e-9)
         if left <= FIRST_BLOCKS:
             return near
-        if left <= len(bounds) // 8:
-            return best_of(opened(order[:left]), k)
-        # With most blocks open, whole terms are read faster than their parts.
-        starts, ends = self.entry[self.entries_of_term[term]], self.entry[self.entries_of_term[term + 1]]
-        parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        value = np.concatenate([self.value[part] for part in parts]) * np.repeat(weight, ends - starts)
-        return best_of(np.bincount(np.concatenate([self.place[part] for part in parts]), value), k)
+        return best_of(opened(order[:left]) if left <= len(bounds) // 8 else self.cosines(term, weight), k)
+
+    def cosines(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Every example's cosine, for queries that leave most blocks open."""
+        row = self.row_of_term[term]
+        common = row >= 0
+        posting, sizes = spans(self.starts[term[~common]], self.starts[term[~common] + 1])
+        rare = np.bincount(self.place[posting], np.repeat(weight[~common], sizes) * self.value[posting], len(self.examples))
+        return rare + weight[common] @ self.rows[row[common]]
 
     def score(self, text: str | None, k: int, prior: float) -> tuple[float, list[tuple[str, int, float]]]:
         """Probability that a text is toxic, and the examples that voted.
