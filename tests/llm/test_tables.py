@@ -125,7 +125,8 @@ def test_column_operators_keep_odd_rows(spark, docs):
     clean = decontamination.decontaminate(spark, docs, items)
     assert clean.columns == docs.columns and clean.count() == 6
     for max_words in (1, 1000):
-        found = decontamination.match_benchmark(spark, docs, items, max_words=max_words)
+        found = decontamination.match_benchmark(spark, docs.withColumn("newest", F.lit("own")), items, max_words=max_words)
+        assert found.where("newest = 'own'").count() == 8
         assert found.where(F.size(found.columns[-1] + ".hits") > 0).count() == 3
     assert secrets.redact_secrets(docs).select(*docs.columns).exceptAll(docs).count() == 0
     judged = quality.with_posterior(docs.select("doc_id", quality.per_value(quality.measure, quality.MEASURES)(

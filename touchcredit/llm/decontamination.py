@@ -171,11 +171,12 @@ def match_benchmark(spark: SparkSession, docs: DataFrame, items: DataFrame, text
         automaton = spark.sparkContext.broadcast(PhraseAutomaton(block, window))
         found = per_value(lambda t, a=automaton: a.value.matches(t), MATCHES)(utf8(text))
         if passes:
-            old, new = F.col(into), F.col("__pass")
-            docs = docs.withColumn("__pass", found).withColumn(into, F.struct(
+            newest = free_name(docs.columns, "newest")
+            old, new = F.col(into), F.col(newest)
+            docs = docs.withColumn(newest, found).withColumn(into, F.struct(
                 old["n_words"].alias("n_words"),
                 F.array_sort(F.array_union(old["hits"], new["hits"])).alias("hits"),
-                F.array_sort(F.array_union(old["items"], new["items"])).alias("items"))).drop("__pass")
+                F.array_sort(F.array_union(old["items"], new["items"])).alias("items"))).drop(newest)
         else:
             docs = docs.withColumn(into, found)
         passes += 1

@@ -64,7 +64,7 @@ def votes(m: Column) -> list[Column]:
     """Each rule's vote on a text's measures; all abstain where there are no words."""
     share = lambda part, whole: m[part] / F.greatest(m[whole], F.lit(1))
     length = share("word_chars", "n_words")
-    return [
+    rules = [
         vote(share("n_symbols", "n_words"), 0.02, 0.1),     # few markup or filler symbols
         vote(share("n_dup_lines", "n_lines"), 0.1, 0.3),    # lines are not repeated
         vote(share("n_repeat_words", "n_words"), 0.1, 0.3),  # nor are phrases
@@ -75,6 +75,7 @@ def votes(m: Column) -> list[Column]:
         vote(-share("n_ordinary", "n_words"), -0.9, -0.7),  # words are made of letters
         vote(-share("n_short", "n_words"), -0.15, -0.05),   # short function words hold it together
     ]
+    return [F.when(m["n_words"] == 0, "0").otherwise(rule) for rule in rules]
 
 
 def learn_posteriors(patterns: list[tuple[str, int]], steps: int = 200) -> dict[str, float]:

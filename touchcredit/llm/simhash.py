@@ -27,6 +27,8 @@ from touchcredit.llm.components import connected_components
 from touchcredit.llm.tables import stored
 
 CHUNK = 1 << 16
+#: Fingerprints that one task puts into the inverted index.
+LISTED_TOGETHER = 20_000
 
 
 def fingerprint(text: bytes | None, shingle: int = 4) -> int:
@@ -92,6 +94,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4, crowd: int = 4096) -
     least = 8 - max_bits
     byte = [F.shiftrightunsigned("fingerprint", 8 * i).bitwiseAND(F.lit(255).cast("bigint")) for i in range(8)]
     keys = [F.xxhash64(F.lit(i), *[byte[p] for p in chosen]) for i, chosen in enumerate(combinations(range(8), least))]
+    # Each fingerprint is listed many times, so the few bytes of them are spread over enough tasks first.
+    prints = prints.repartition(prints.count() // LISTED_TOGETHER + 1, "fingerprint")
     listed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(listed.join(shared, "key"), "shared-bytes")

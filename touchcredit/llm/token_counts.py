@@ -11,12 +11,12 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import unicodedata
 from functools import cache
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from touchcredit.llm.columns import free_name, per_value
 
@@ -67,12 +67,19 @@ class PairMerges:
         self.inside = [number(c) for c in inside]
         self.last = [number(c + self.suffix) for c in inside]
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pieces = regex.compile(split)
+        # Beyond ASCII, letters and their lower case depend on the Unicode version, so the library is asked.
+        self.ascii_pieces = regex.compile(split).findall
+        self.splitter = pre_tokenizers.Split(Regex(split), "removed", invert=True)
+        self.normalizer = Tokenizer.from_file(path).normalizer
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(special)) if special else None
         self.words = Remembered(self.count_word)
         # No word spans a space, so what stands between spaces can be counted apart.
-        self.chunks = Remembered(lambda chunk: self.words.total(self.pieces.findall(chunk)))
+        self.chunks = Remembered(lambda chunk: self.words.total(self.pieces(chunk)))
+
+    def pieces(self, chunk: str) -> list[str]:
+        """The words of a stretch without spaces."""
+        return self.ascii_pieces(chunk) if chunk.isascii() else [word for word, _ in self.splitter.pre_tokenize_str(chunk)]
 
     def count_word(self, word: str) -> int:
         """Tokens of one word: its bytes less the merges that apply."""
@@ -104,9 +111,8 @@ class PairMerges:
 
     def count_plain(self, text: str) -> int:
         """Tokens of a text without special tokens."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final form of sigma
-        return self.chunks.total(text.lower().replace("\n", " ").split(" "))
+        text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+        return self.chunks.total(text.replace("\n", " ").split(" "))
 
     def count(self, text: str | None) -> int:
         """Tokens of a text, 0 for null; a special token's string counts as one token."""

@@ -75,6 +75,15 @@ def members(chunks: Iterable[bytes]) -> Iterator[Iterator[bytes]]:
         yield pieces(zlib.decompressobj(wbits=31))
 
 
+def has_payload(fields: dict[str, str], content: bytes) -> bool:
+    """Whether a response's payload, which follows the header of an HTTP message, has the digest given for it."""
+    expected = fields.get("warc-payload-digest")
+    if expected is None or expected == fields.get("warc-block-digest"):
+        return True
+    is_http = fields.get("content-type", "").startswith("application/http")
+    return digest(content.partition(b"\r\n\r\n")[2] if is_http else content) == expected
+
+
 def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
     """The records of an archive in order, each framed by its content length and verified.
 
@@ -105,6 +114,8 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
         content = bytes(block[:length])
         if fields.get("warc-block-digest", digest(content)) != digest(content):
             raise ValueError(f"record {fields.get('warc-record-id')} differs from its digest")
+        if fields.get("warc-type") == "response" and not has_payload(fields, content):
+            raise ValueError(f"the payload of record {fields.get('warc-record-id')} differs from its digest")
         yield Record(fields, content)
 
 
@@ -208,6 +219,6 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     return read_archives(spark, path).select(
-        F.col("record_key").cast("bigint").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+        F.col("record_key").try_cast("bigint").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
         per_value(sha1_hex, "string")("payload_digest").alias("payload_digest"), "record_type",
         F.col("refers_to_key").cast("bigint").alias("refers_to"))
