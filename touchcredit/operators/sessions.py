@@ -221,3 +221,21 @@ def session_length_distribution(summary: DataFrame) -> DataFrame:
     return (summary.where(F.col("campaignId").isNotNull()).groupBy("campaignId", "channelId")
             .agg(F.count(F.lit(1)).alias("sessions"), quartiles.alias("q"))
             .select("campaignId", "channelId", "sessions", *[F.col("q")[i].alias(f"p{25 * (i + 1)}") for i in range(3)]))
+
+
+def shop_funnel(clickstream: DataFrame) -> DataFrame:
+    """Per campaign and channel that opened them: sessions, and those that searched, then viewed, then bought.
+
+    A step counts only after the one before it in the same session; other events
+    may lie between.  Sessions not opened by a touch have null campaign and channel.
+    """
+    events = sessionized_events(clickstream, with_ids=True).where(F.col("sessionId").isNotNull())
+    earlier = (Window.partitionBy("sessionId").orderBy("eventTime", _kind(), "eventId")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    after = lambda step: F.coalesce(F.max(step).over(earlier), F.lit(False))
+    steps = (events.withColumn("searched", F.coalesce(F.col("eventType") == "search_product", F.lit(False)))
+             .withColumn("viewed", F.coalesce(F.col("eventType") == "view_product_details", F.lit(False)) & after("searched"))
+             .withColumn("purchased", is_purchase_reference() & after("viewed"))
+             .groupBy("sessionId").agg(*[F.max(step).alias(step) for step in ("searched", "viewed", "purchased")]))
+    return (steps.join(session_openings(clickstream), "sessionId", "left").groupBy("campaignId", "channelId")
+            .agg(F.count(F.lit(1)).alias("sessions"), *[count_where(F.col(step)).alias(step) for step in ("searched", "viewed", "purchased")]))

@@ -392,3 +392,38 @@ SELECT campaignId, channelId, sum(billingCost / n) AS revenue, count(DISTINCT pu
 UNION ALL
 SELECT NULL, NULL, sum(billingCost), count(DISTINCT purchaseId) FROM r
 WHERE id NOT IN (SELECT id FROM pairs) HAVING count(*) > 0"""
+
+CAMPAIGN_AUDIENCE_OVERLAP = f"""
+WITH {_IDS},
+m AS (SELECT DISTINCT userId, campaignId FROM ids WHERE campaignId IS NOT NULL AND channelId IS NOT NULL),
+s AS (SELECT campaignId, count(*) AS users FROM m GROUP BY campaignId)
+SELECT a.campaignId AS campaignA, b.campaignId AS campaignB, any_value(sa.users) AS usersA, any_value(sb.users) AS usersB,
+       count(*) AS sharedUsers
+FROM m a JOIN m b ON a.userId = b.userId AND a.campaignId < b.campaignId
+         JOIN s sa ON sa.campaignId = a.campaignId JOIN s sb ON sb.campaignId = b.campaignId
+GROUP BY a.campaignId, b.campaignId"""
+
+BUYER_SEGMENTS = f"""
+WITH {_IDS}, {_PURCHASES},
+r AS (SELECT DISTINCT purchaseId, purchaseTime, billingCost FROM p WHERE isConfirmed),
+u AS (SELECT userId, max(purchaseTime) AS lastPurchase, count(DISTINCT purchaseId) AS purchases,
+             coalesce(CAST(sum(CAST(billingCost AS DECIMAL(18, 6))) AS DOUBLE), 0) AS revenue
+      FROM r JOIN (SELECT DISTINCT userId, purchaseId FROM ids) USING (purchaseId) GROUP BY userId)
+SELECT *, CAST(1 + floor(5 * (rank() OVER (ORDER BY lastPurchase NULLS FIRST) - 1) / count(*) OVER ()) AS INTEGER) AS recencyScore,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY purchases) - 1) / count(*) OVER ()) AS INTEGER) AS frequencyScore,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY revenue) - 1) / count(*) OVER ()) AS INTEGER) AS monetaryScore
+FROM u"""
+
+SHOP_FUNNEL = f"""
+WITH {_SESSIONS},
+e AS (SELECT *, row_number() OVER (PARTITION BY sessionId ORDER BY eventTime,
+               CASE eventType WHEN 'app_open' THEN 0 WHEN 'app_close' THEN 2 ELSE 1 END, eventId) AS i
+      FROM sess WHERE sessionId IS NOT NULL),
+s AS (SELECT sessionId, min(i) AS i FROM e WHERE eventType = 'search_product' GROUP BY sessionId),
+v AS (SELECT e.sessionId, min(e.i) AS i FROM e JOIN s ON s.sessionId = e.sessionId AND e.i > s.i
+      WHERE eventType = 'view_product_details' GROUP BY e.sessionId),
+b AS (SELECT DISTINCT e.sessionId FROM e JOIN v ON v.sessionId = e.sessionId AND e.i > v.i WHERE purchaseId IS NOT NULL)
+SELECT CASE WHEN channelId IS NOT NULL THEN campaignId END AS campaignId, CASE WHEN campaignId IS NOT NULL THEN channelId END AS channelId,
+       count(*) AS sessions, count(s.i) AS searched, count(v.i) AS viewed, count(b.sessionId) AS purchased
+FROM (SELECT * FROM sess WHERE eventId = sessionId) o LEFT JOIN s USING (sessionId) LEFT JOIN v USING (sessionId) LEFT JOIN b USING (sessionId)
+GROUP BY ALL"""

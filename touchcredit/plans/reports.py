@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
-from touchcredit.operators import approx, attribution as attr, channels, clickstream as cs, journeys, metrics, rollups
+from touchcredit.operators import approx, attribution as attr, audiences, channels, clickstream as cs, journeys, metrics, rollups
 from touchcredit.operators import purchases as pur, sessions, user_sets
 from touchcredit.operators.compare import table_diff
 from touchcredit.operators.periods import attribution_in_period as _in_period
@@ -95,6 +95,18 @@ def session_length_distribution(spark, data_dir):
     return sessions.session_length_distribution(session_summary(spark, data_dir))
 
 
+def shop_funnel(spark, data_dir):
+    return sessions.shop_funnel(clickstream(spark, data_dir))
+
+
+def campaign_audience_overlap(spark, data_dir):
+    return audiences.campaign_audience_overlap(clickstream(spark, data_dir))
+
+
+def buyer_segments(spark, data_dir):
+    return audiences.buyer_segments(purchases(spark, data_dir), clickstream(spark, data_dir))
+
+
 def conversion_paths(spark, data_dir):
     return journeys.conversion_paths(clickstream(spark, data_dir), purchases(spark, data_dir))
 
