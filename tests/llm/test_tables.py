@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -75,29 +76,40 @@ def test_repeats_equal_a_set_of_all_strings(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_language_model_scores_equal_direct_counts(spark, docs):
-    rows = [(i, PROSE[i * 3:] if i % 5 else None) for i in range(40)]
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_language_model_scores_equal_direct_counts(spark, docs, longest):
+    rng = random.Random(longest)
+    rows = [(i, " ".join(rng.choices("abcdefg", range(1, 8), k=rng.randint(1, 12))) if i % 5 else None) for i in range(60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = language_model.score_texts(frame, F.col("doc_id") % 4 != 0, block_bytes=300).collect()
-    tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in rows}
-    words, pairs = Counter(), Counter()
-    for i, seq in tokens.items():
-        if i % 4:
-            words.update(seq)
-            pairs.update(zip(seq, seq[1:], strict=False))
-    total = sum(words.values())
-    sizes = Counter(int(math.log2(n)) for n in words.values())
-    g = language_model.backoff_exponent(sizes, sum(n == 1 for n in pairs.values()))
-    alone = lambda w: (words[w] + 1) / (total + len(words) + 1)
-    back = lambda w: (1 + words[w]) ** -g
+    found = language_model.score_texts(frame, F.col("doc_id") % 4 != 0, longest=longest, block_bytes=100).collect()
+    tokens = {i: ((t or "").split() + [""]) for i, t in rows}
+    counts = Counter(tuple(seq[j:j + n]) for i, seq in tokens.items() if i % 4
+                     for n in range(1, longest + 1) for j in range(len(seq) - n + 1))
+    is_state = lambda run: counts[run] >= (1 if len(run) == 1 else 2)
+    total = sum(n for run, n in counts.items() if len(run) == 1)
+    types = sum(len(run) == 1 for run in counts)
+    exponents = {n: language_model.backoff_exponent(
+        Counter(int(math.log2(c)) for run, c in counts.items() if len(run) == n and is_state(run)),
+        sum(c == 1 for run, c in counts.items() if len(run) == n + 1 and (n == 1 or is_state(run[:-1])))) for n in range(1, longest)}
+
+    def probability(word, state):
+        if not state:
+            return (counts[word,] + 1) / (total + types + 1)
+        if not is_state(state):
+            return probability(word, state[1:])
+        backoff = (1 + counts[state]) ** -exponents[len(state)]
+        return (1 - backoff) * counts[*state, word] / counts[state] + backoff * probability(word, state[1:])
+
+    assert len(found) == len(rows)
     for row in found:
         seq = tokens[row["doc_id"]]
-        after = [(1 - back(v)) * pairs[v, w] / max(1, words[v]) + back(v) * alone(w) for v, w in zip(seq, seq[1:], strict=False)]
-        assert row["score"] == pytest.approx(sum(map(math.log10, [alone(seq[0]), *after])))
-        assert row["base_score"] == pytest.approx(sum(math.log10(alone(w)) for w in seq))
+        assert row["score"] == pytest.approx(sum(
+            math.log10(probability(w, tuple(seq[max(0, j - longest + 1):j]))) for j, w in enumerate(seq)))
+        assert row["base_score"] == pytest.approx(sum(math.log10(probability(w, ())) for w in seq))
         assert (row["n_tokens"], row["train_tokens"]) == (len(seq), total)
-    assert language_model.score_texts(docs, F.lit(True)).count() == 8
-    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    if longest == 3:
+        assert language_model.score_texts(docs, F.lit(True)).count() == 8
+        assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_archives_round_trip_with_revisits(spark, tmp_dir):
