@@ -125,8 +125,25 @@ def test_archives_round_trip_with_revisits(spark, tmp_dir):
 
 
 def test_every_document_gets_one_place(docs):
-    rows = mixing.mix_sources(docs, {"a": 2, "b": 1, "c": 1, "": 1}, block_docs=1, period=5).collect()
+    rows = mixing.mix_sources(docs, {"a": 2, "b": 1, "c": 1, "": 1}, stretch=5).collect()
     assert len({(r["mix_slot"], r["mix_place"]) for r in rows}) == len(rows) == 8
+    clashing = mixing.mix_sources(docs.withColumn("Mix_Slot", F.lit("own")), slots=3)
+    assert clashing.columns[-2:] == ["_mix_slot", "mix_place"] and clashing.where("Mix_Slot = 'own'").count() == 8
+
+
+def test_mixed_tables_follow_the_weights_at_every_slot(spark):
+    sizes, weights = {"a": 700, "b": 200, "c": 100}, {"a": 0.5, "b": 0.3, "c": 0.2}
+    rows = [(i, s) for s, n in sizes.items() for i in range(n)]
+    for slots, block in ((10_000, 1), (250, 4)):
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, slots=slots, bucket_docs=50)
+        order = [s for s, *_ in mixed.select("source", "mix_slot").distinct().orderBy("mix_slot").collect()]
+        assert len(order) == len(rows) // block
+        until = 500 // block  # the first source to run out does so here or later
+        for n in range(1, until):
+            assert all(abs(order[:n].count(s) - w * n) < 1 for s, w in weights.items())
+
+
+def test_mixing_needs_every_weight_and_takes_empty_tables(docs):
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"a": 1})
     assert mixing.mix_sources(docs.limit(0)).count() == 0

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import urllib.parse
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -172,29 +173,30 @@ def test_equal_beginnings_are_equal_strings():
         assert len(set(seen.values())) == len(seen)
 
 
-def test_sources_stay_within_a_block_of_their_weights():
-    whole = {"a": 49, "b": 30, "c": 17, "d": 1}
-    slots = mixing.one_period(whole)
-    for n in range(1, 98):
-        assert all(abs(slots[:n].count(s) - w * n / 97) < 1 for s, w in whole.items())
-
-
-def test_sources_do_not_drift_from_their_exact_weights():
+def test_sources_stay_within_a_block_of_their_weights_at_every_slot():
     rng = random.Random(6)
-    cases = [{"a": 0.9995, "b": 0.0004, "c": 0.0001}, {str(i): rng.random() ** 4 + 1e-6 for i in range(300)}]
+    cases = [{"a": 49, "b": 30, "c": 17, "d": 1}, {"a": 0.9995, "b": 0.0004, "c": 0.0001},
+             {str(i): rng.random() ** 4 + 1e-6 for i in range(100)}]
     for weights in cases:
-        total, counts, slots = sum(weights.values()), dict.fromkeys(weights, 0), 0
-        plan = mixing.plan_periods(dict.fromkeys(weights, 10 ** 9), weights, 100)
-        for start, shares in itertools.islice(plan, 400):
-            assert start == slots
-            rows = [dict(zip(("source_name", "first", "n"), share, strict=True)) for share in shares]
-            for source, block, offset in mixing.place_blocks(rows):
-                assert (block, offset) == (counts[source], slots - start)
-                counts[source] += 1
-                slots += 1
-                assert abs(counts[source] - weights[source] / total * slots) < 2
-            assert slots == start + 100
-            assert all(abs(n - weights[s] / total * slots) < 1 + 1e-6 for s, n in counts.items())
+        exact = {s: Fraction(w) for s, w in weights.items()}
+        total, counts = sum(exact.values()), dict.fromkeys(weights, 0)
+        for slot, source in enumerate(itertools.islice(mixing.deal_slots(mixing.whole_weights(weights), counts.copy()), 5000), 1):
+            counts[source] += 1
+            assert all(abs(counts[s] - w * slot / total) < 1 for s, w in (exact.items() if slot % 97 == 0 else [(source, exact[source])]))
+
+
+def test_stretches_place_every_block_once_whatever_their_length():
+    blocks, weights = {"a": 300, "b": 41, "c": 0, "d": 77}, {"a": 0.5, "b": 0.3, "c": 1, "d": 0.1}
+    orders = []
+    for stretch in (1, 7, 1000):
+        slots = {}
+        for start, n, shares in mixing.plan_stretches(blocks, weights, stretch):
+            rows = [dict(zip(("source_name", "weight", "first", "placed"), share, strict=True)) for share in shares]
+            slots |= {start + offset: (source, block) for source, block, offset in mixing.place_blocks({"slots": n, "shares": rows})}
+        assert sorted(slots) == list(range(sum(blocks.values())))
+        assert sorted(slots.values()) == [(s, i) for s, n in blocks.items() for i in range(n)]
+        orders.append(slots)
+    assert orders[0] == orders[1] == orders[2]
 
 
 def test_archive_records_round_trip_in_any_chunks():
