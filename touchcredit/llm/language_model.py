@@ -107,7 +107,7 @@ class Runs:
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         self.hashes = hashes[order]
-        self.at = np.full(len(tokens), -1)
+        self.at = np.full(len(tokens), -1, np.int32)
         self.at[places] = rank[number]
         self.counts = self.totals = np.bincount(self.at[places[learn[places]]], minlength=len(order))
 
@@ -234,7 +234,7 @@ class BackoffAutomaton:
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", longest: int = 3,
-                block_bytes: int = 1 << 23) -> DataFrame:
+                block_bytes: int = 6 << 20) -> DataFrame:
     """Score every text by a model of those for which ``learn`` holds.
 
     Returns doc_id (bigint), learned, n_tokens, n_known (tokens that training
