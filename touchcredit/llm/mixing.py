@@ -92,7 +92,7 @@ def place_blocks(stretch: dict) -> list[tuple[str, int, int]]:
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source",
-                doc_id: str = "doc_id", slots: int = 300_000, stretch: int = 5000,
+                doc_id: str = "doc_id", slots: int = 100_000, stretch: int = 5000,
                 bucket_docs: int = 2000) -> DataFrame:
     """Add ``mix_slot`` (long) and ``mix_place`` (int): sorted by both, the documents follow the weights.
 
