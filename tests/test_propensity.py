@@ -3,7 +3,7 @@
 import math
 
 from tests.rows import attrs, clickstream, raw_purchases
-from touchcredit.operators.propensity import confirmation_propensity
+from touchcredit.operators.propensity import confirmation_propensity, purchase_features
 from touchcredit.operators.purchases import conform_purchases
 
 
@@ -40,3 +40,16 @@ def test_one_outcome_or_no_purchase_gives_no_prediction(spark):
     out = confirmation_propensity(*made_up(spark, 20, lambda i: "True")).collect()
     assert out and all(r.confirmProbability is None for r in out)
     assert confirmation_propensity(*made_up(spark, 0, str)).count() == 0
+
+
+def test_features_know_only_what_came_before_the_purchase(spark):
+    events = [("u1", "e1", "app_open", "2020-09-01 10:00:00", attrs("1", "web")),
+              ("u1", "e2", "purchase", "2020-09-01 11:00:00", attrs(purchase="p1")),
+              ("u1", "e3", "app_open", "2020-09-02 10:00:00", attrs("2", "web")),
+              ("u1", "e4", "purchase", "2020-09-03 11:00:00", attrs(purchase="p2"))]
+    records = [("p1", "2020-09-01 11:00:00", "10.0", "True"), ("p2", "2020-09-03 11:00:00", "", "True"),
+               ("p3", "2020-09-03 11:00:00", "5.0", "False"), ("p4", "", "5.0", "False")]
+    found = purchase_features(conform_purchases(raw_purchases(spark, records)), clickstream(spark, events)).collect()
+    assert {r.purchaseId: r.touches for r in found} == {
+        "p1": ["campaign=1", "channel=web"], "p2": ["campaign=1", "campaign=2", "channel=web", "cost=unknown"],
+        "p3": [], "p4": []}

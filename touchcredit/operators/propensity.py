@@ -2,7 +2,7 @@
 
 A logistic regression (Spark ML, trained across the cluster) learns from past
 purchases and scores new ones.  Each purchase is one row: its latest record,
-with the campaigns and channels its buyer touched.  Those are hashed into a
+with the campaigns and channels its buyer had touched by then.  Those are hashed into a
 fixed number of features, so no list of ids is gathered and unseen ids need no
 handling.  The rows are stored once, and every fit reads them from there.
 """
@@ -23,20 +23,26 @@ TOUCH_FEATURES = 4096
 
 
 def purchase_features(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:
-    """One row per credited purchase with a known cost and time, and its ``touches``.
+    """One row per purchase id, and its ``touches``: what its buyer had touched by the time of the purchase.
 
     A purchase with several records counts with its latest.  Where several
-    users refer to it, the buyer is the one with the smallest id.
+    users refer to it, the buyer is the one with the smallest id.  A purchase of
+    no known buyer or time has no touches; one without a cost is marked as such.
     """
     latest = F.max(F.struct("purchaseTime", "billingCost", "isConfirmed")).alias("latest")
-    records = (purchases.where(F.col("purchaseTime").isNotNull() & F.col("billingCost").isNotNull())
+    records = (purchases.where(F.col("purchaseId").isNotNull())
                .groupBy("purchaseId").agg(latest).select("purchaseId", "latest.*"))
     buyers = purchase_refs(clickstream).groupBy("purchaseId").agg(F.min("userId").alias("userId"))
-    # A user's set is bounded by the campaigns and channels that exist.
+    # A user's list is bounded by the campaigns and channels that exist.
     touch = F.explode(F.array(F.concat(F.lit("campaign="), "campaignId"), F.concat(F.lit("channel="), "channelId")))
-    touches = (campaign_touches(clickstream).select("userId", touch.alias("touch"))
-               .groupBy("userId").agg(F.sort_array(F.collect_set("touch")).alias("touches")))
-    return records.join(buyers, "purchaseId").join(touches, "userId").drop("userId")
+    first_touches = (campaign_touches(clickstream, keep_event=True).select("userId", "eventTime", touch.alias("touch"))
+                     .groupBy("userId", "touch").agg(F.min("eventTime").alias("since"))
+                     .groupBy("userId").agg(F.sort_array(F.collect_list(F.struct("touch", "since"))).alias("known")))
+    earlier = F.filter("known", lambda x: x["since"] <= F.col("purchaseTime"))
+    no_cost = F.when(F.col("billingCost").isNull(), F.array(F.lit("cost=unknown"))).otherwise(F.array().cast("array<string>"))
+    touches = F.concat(F.coalesce(F.transform(earlier, lambda x: x["touch"]), F.array().cast("array<string>")), no_cost)
+    return (records.join(buyers, "purchaseId", "left").join(first_touches, "userId", "left")
+            .withColumn("touches", touches).drop("userId", "known"))
 
 
 def _log_loss(scored: DataFrame) -> float:
@@ -50,7 +56,7 @@ def _time_at(labelled: DataFrame, share: float):
 
 def confirmation_propensity(purchases: DataFrame, clickstream: DataFrame, past_share: float = 0.8,
                             reg_params: tuple[float, ...] = REG_PARAMS) -> DataFrame:
-    """New purchases, and all whose flag is unknown, with their probability of confirmation.
+    """New purchases, and all whose flag or time is unknown, with their probability of confirmation.
 
     The first ``past_share`` of the purchases with a known flag, by time, are
     learnt from.  The regularisation strength is the one among ``reg_params``
@@ -63,7 +69,7 @@ def confirmation_propensity(purchases: DataFrame, clickstream: DataFrame, past_s
     stored = new_folder(spark, "propensity")
     rows = (purchase_features(purchases, clickstream)
             .withColumn("label", F.col("isConfirmed").cast("double"))
-            .withColumn("logCost", F.log1p(F.greatest("billingCost", F.lit(0.0)))))
+            .withColumn("logCost", F.log1p(F.greatest(F.coalesce("billingCost", F.lit(0.0)), F.lit(0.0)))))
     hashed = HashingTF(inputCol="touches", outputCol="touchVec", numFeatures=TOUCH_FEATURES, binary=True)
     joined = VectorAssembler(inputCols=["logCost", "touchVec"], outputCol="features")
     joined.transform(hashed.transform(rows)).drop("touches", "touchVec", "logCost").write.parquet(stored)
@@ -72,7 +78,7 @@ def confirmation_propensity(purchases: DataFrame, clickstream: DataFrame, past_s
     labelled = rows.where(F.col("label").isNotNull())
     now = _time_at(labelled, past_share)
     past = labelled.where(F.col("purchaseTime") <= F.lit(now))
-    new = rows.where(F.col("label").isNull() | (F.col("purchaseTime") > F.lit(now)))
+    new = rows.where(F.col("label").isNull() | F.col("purchaseTime").isNull() | (F.col("purchaseTime") > F.lit(now)))
     out = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
     if past.agg(F.count_distinct("label")).first()[0] < 2:
         return new.select(*out, F.lit(None).cast("double").alias("confirmProbability"),
