@@ -41,6 +41,12 @@ def test_one_row_of_each_near_duplicate_group_is_kept(spark):
     assert Counter(tuple(r) for r in kept.collect()) == Counter({rows[1], rows[2], rows[4], rows[5], rows[6]})
 
 
+def test_inverted_index_of_fingerprints_is_never_broadcast(spark):
+    prints = spark.range(500).selectExpr("xxhash64(id) AS fingerprint")
+    plan = simhash.shared_bytes(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_crowded_lists_link_the_same_groups(spark):
     rng = np.random.default_rng(0)
     base = rng.integers(-2 ** 62, 2 ** 62, 12)

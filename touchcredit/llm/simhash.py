@@ -87,18 +87,24 @@ def values_around(value: int, radius: int) -> list[int]:
     return (np.int64(value) ^ np.array(masks, np.int64)).tolist()
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``max_bits`` (0 to 6), from distinct ``fingerprint`` rows."""
-    if not 0 <= max_bits <= 6:
-        raise ValueError("max_bits must be from 0 to 6")
-    least = 8 - max_bits
+def shared_bytes(prints: DataFrame, least: int) -> DataFrame:
+    """(key, fingerprint, n): the inverted index under ``least`` bytes each, without the lists of one fingerprint."""
     byte = [F.shiftrightunsigned("fingerprint", 8 * i).bitwiseAND(F.lit(255).cast("bigint")) for i in range(8)]
     keys = [F.xxhash64(F.lit(i), *[byte[p] for p in chosen]) for i, chosen in enumerate(combinations(range(8), least))]
     # Each fingerprint is listed many times, so the few bytes of them are spread over enough tasks first.
     prints = prints.repartition(prints.count() // LISTED_TOGETHER + 1, "fingerprint")
     listed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(listed.join(shared, "key"), "shared-bytes")
+    # Spark takes the index for as small as the fingerprints it is made from, and would broadcast it.
+    return listed.hint("merge").join(shared, "key")
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within ``max_bits`` (0 to 6), from distinct ``fingerprint`` rows."""
+    if not 0 <= max_bits <= 6:
+        raise ValueError("max_bits must be from 0 to 6")
+    least = 8 - max_bits
+    shared = stored(shared_bytes(prints, least), "shared-bytes")
     around = per_value(lambda v: values_around(v, (max_bits + 1) // 2), "array<bigint>")
     crowded = shared.where(F.col("n") > crowd).select("fingerprint").distinct()
     lists = (shared.where(F.col("n") <= crowd).select("key", "fingerprint")
