@@ -116,3 +116,8 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_root):
     shuffled = clicks.repartition(7, F.rand(3))
     for fn in (attr.attribute_first_touch, attr.attribute_by_session):
         assert multiset_diff(spark_rows(fn(purchases, shuffled)), spark_rows(fn(purchases, clicks))) == ""
+
+
+def test_attribute_sets_are_merged_without_a_python_call_per_user(spark, data_root):
+    plan = user_sets.user_attribute_set_pandas(_inputs(spark, data_root)[1])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2 and "AggregatePython" not in plan

@@ -9,18 +9,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched, chain, groupby
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from touchcredit.functions.attributes import with_attribute_ids
 
 
 PARTIAL_IDS = 1_000_000
+MERGED_ROWS = 1000
 
 
 def _contributions(clickstream: DataFrame) -> DataFrame:
@@ -66,9 +65,14 @@ def _partial_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield rows()
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def _merged(partial: pd.Series) -> list:
-    return sorted(set().union(*partial))
+def _merged_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each (userId, initial) with all its ids, sorted; the rows come ordered by these two."""
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+    merged = ((*key, sorted(set(chain.from_iterable(ids for _, _, ids in same)))) for key, same in groupby(rows, lambda r: r[:2]))
+    for some in batched(merged, MERGED_ROWS):
+        users, initials, ids = zip(*some, strict=True)
+        yield pa.record_batch([pa.array(users, pa.string()), pa.array(initials, pa.string()),
+                               pa.array(ids, pa.list_(pa.string()))], names=["userId", "initial", "ids"])
 
 
 def user_attribute_set_pandas(clickstream: DataFrame) -> DataFrame:
@@ -77,8 +81,11 @@ def user_attribute_set_pandas(clickstream: DataFrame) -> DataFrame:
     Each task first gathers its own rows' ids per user.  Those partial sets are
     merged per user and first character of the ids, so that no group holds all
     ids of a large account; the merged parts, in order, make up the user's set.
+    Python reads them as one sorted stream per task, not in a call for each.
     """
-    partial = _contributions(clickstream).mapInArrow(_partial_sets, "userId string, initial string, ids array<string>")
-    merged = partial.groupBy("userId", "initial").agg(_merged("ids").alias("ids"))
+    kind = "userId string, initial string, ids array<string>"
+    partial = _contributions(clickstream).mapInArrow(_partial_sets, kind)
+    merged = (partial.repartition("userId", "initial").sortWithinPartitions("userId", "initial")
+              .mapInArrow(_merged_sets, kind))
     parts = F.array_sort(F.collect_list(F.struct("initial", "ids")))
     return merged.groupBy("userId").agg(F.flatten(parts["ids"]).alias("attributeSet"))
