@@ -121,3 +121,23 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_root):
 def test_attribute_sets_are_merged_without_a_python_call_per_user(spark, data_root):
     plan = user_sets.user_attribute_set_pandas(_inputs(spark, data_root)[1])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 2 and "AggregatePython" not in plan
+
+
+def _files_by_bucket(folder):
+    return [len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(folder) if any(f.endswith(".parquet") for f in files)]
+
+
+def _landed(spark, data_root, tmp_dir):
+    clicks = reports.clickstream(spark, os.path.join(data_root, "sf0.001"))
+    clicks.repartition(6).write.parquet(f"{tmp_dir}/landing")
+    return jobs.read_landing(spark, f"{tmp_dir}/landing", clicks.schema, files_per_batch=None)
+
+
+def test_streamed_sessions_leave_one_file_per_bucket(spark, data_root, tmp_dir):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        stream = _landed(spark, data_root, tmp_dir)
+        jobs.stream_sessions(stream, f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert set(_files_by_bucket(f"{tmp_dir}/log")) == {1} == set(_files_by_bucket(f"{tmp_dir}/table"))

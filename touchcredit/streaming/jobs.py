@@ -139,10 +139,13 @@ def _recompute_buckets(spark: SparkSession, log: str, out: str, batch: DataFrame
     """Store ``batch`` in the event log, then recompute the result of the buckets it touched.
 
     The log keeps each batch under its id, so a batch that is run again after
-    a stop replaces its own rows instead of adding them twice.
+    a stop replaces its own rows instead of adding them twice.  Rows are brought
+    together by bucket before they are written; else every task would leave a
+    small file in every bucket, for each later batch to read.
     """
     rows = batch.select(*schemas.CLICKSTREAM.fieldNames()).withColumn("userBucket", _user_bucket())
-    rows.write.mode("overwrite").partitionBy("userBucket").parquet(f"{log}/batch={batch_id}")
+    (rows.hint("rebalance", "userBucket").write.mode("overwrite").partitionBy("userBucket")
+     .parquet(f"{log}/batch={batch_id}"))
     buckets = [r.userBucket for r in rows.select("userBucket").distinct().collect()]
     history = (spark.read.schema(schemas.with_field(schemas.CLICKSTREAM, "userBucket", T.IntegerType()))
                .parquet(log).drop("batch").where(F.col("userBucket").isin(buckets)))
@@ -153,8 +156,8 @@ def _recompute_buckets(spark: SparkSession, log: str, out: str, batch: DataFrame
                     .select(*[F.lit(None).cast(f.dataType).alias(f.name)
                               for f in result.schema.fields if f.name not in ("userBucket", "live")],
                             "userBucket", F.lit(False).alias("live")))
-    (result.unionByName(placeholders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("userBucket").parquet(out))
+    (result.unionByName(placeholders).hint("rebalance", "userBucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("userBucket").parquet(out))
 
 
 def stream_sessions(stream: DataFrame, log: str, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
