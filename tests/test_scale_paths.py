@@ -9,10 +9,12 @@ from touchcredit.functions.attributes import is_touch, with_attribute_ids
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import metrics, rollups, sessions, user_sets
 from touchcredit.operators.clickstream import restore_copies
+from touchcredit.operators.purchases import conform_purchases
 from touchcredit.operators.skew import fan_out_join, heavy_keys
 from touchcredit.plans import reports
 from touchcredit.streaming import jobs
 from tests.frames import multiset_diff, spark_rows
+from tests.rows import attrs, clickstream, raw_purchases
 
 
 def _inputs(spark, data_root):
@@ -118,26 +120,41 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_root):
         assert multiset_diff(spark_rows(fn(purchases, shuffled)), spark_rows(fn(purchases, clicks))) == ""
 
 
-def test_attribute_sets_are_merged_without_a_python_call_per_user(spark, data_root):
-    plan = user_sets.user_attribute_set_pandas(_inputs(spark, data_root)[1])._jdf.queryExecution().executedPlan().toString()
+def _clicks(spark):
+    """Sixty made-up users who come by a campaign and buy."""
+    return clickstream(spark, [row for i in range(60) for row in (
+        (f"u{i}", f"open{i}", "app_open", "2020-09-01 10:00", attrs(1, "a")),
+        (f"u{i}", f"buy{i}", "purchase", "2020-09-01 10:05", attrs(purchase=f"p{i}")))])
+
+
+def test_attribute_sets_are_merged_without_a_python_call_per_user(spark):
+    plan = user_sets.user_attribute_set_pandas(_clicks(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 2 and "AggregatePython" not in plan
 
 
+@pytest.fixture()
+def landed(spark, tmp_dir):
+    """A stream of the users' events, read by several tasks."""
+    clicks = _clicks(spark)
+    clicks.repartition(6).write.parquet(f"{tmp_dir}/landing")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield jobs.read_landing(spark, f"{tmp_dir}/landing", clicks.schema, files_per_batch=None)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def _files_by_bucket(folder):
-    return [len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(folder) if any(f.endswith(".parquet") for f in files)]
+    found = [sum(f.endswith(".parquet") for f in files) for _, _, files in os.walk(folder)]
+    return {n for n in found if n}
 
 
-def _landed(spark, data_root, tmp_dir):
-    clicks = reports.clickstream(spark, os.path.join(data_root, "sf0.001"))
-    clicks.repartition(6).write.parquet(f"{tmp_dir}/landing")
-    return jobs.read_landing(spark, f"{tmp_dir}/landing", clicks.schema, files_per_batch=None)
+def test_streamed_sessions_leave_one_file_per_bucket(spark, landed, tmp_dir):
+    jobs.stream_sessions(landed, f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
+    assert _files_by_bucket(f"{tmp_dir}/log") == {1} == _files_by_bucket(f"{tmp_dir}/table")
+    assert jobs.read_result(spark, f"{tmp_dir}/table").where("sessionId IS NOT NULL").count() == 120
 
 
-def test_streamed_sessions_leave_one_file_per_bucket(spark, data_root, tmp_dir):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
-        stream = _landed(spark, data_root, tmp_dir)
-        jobs.stream_sessions(stream, f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert set(_files_by_bucket(f"{tmp_dir}/log")) == {1} == set(_files_by_bucket(f"{tmp_dir}/table"))
+def test_streamed_session_credits_leave_one_file_per_bucket(spark, landed, tmp_dir):
+    purchases = conform_purchases(raw_purchases(spark, [(f"p{i}", "2020-09-01 10:05:00", "5.0", "true") for i in range(60)]))
+    jobs.stream_session_attribution(landed, purchases, f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
+    assert _files_by_bucket(f"{tmp_dir}/log") == {1} == _files_by_bucket(f"{tmp_dir}/table")
+    assert jobs.read_result(spark, f"{tmp_dir}/table").count() == 60
