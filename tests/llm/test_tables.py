@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchcredit.llm import (decontamination, language_model, mixing, quality, repeats, secrets, simhash, token_counts,
-                             toxicity, warc)
+from touchcredit.llm import (components, decontamination, language_model, mixing, quality, repeats, secrets, simhash,
+                             token_counts, toxicity, warc)
+from touchcredit.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, source string, secrets string, benchmark int"
 PROSE = "the quick brown fox jumps over the lazy dog while many small birds sing in the old green trees"
@@ -47,6 +48,20 @@ def test_inverted_index_of_fingerprints_is_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_no_table_of_fingerprints_or_links_is_broadcast(docs, monkeypatch):
+    plans = []
+
+    def noted(df, name="result"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    monkeypatch.setattr(components, "stored", noted)
+    assert noted(simhash.near_duplicates(docs)).count() == docs.count()
+    assert sum("SortMergeJoin" in p for p in plans) >= 5
+    assert not any("BroadcastExchange" in p for p in plans)
+
+
 def test_crowded_lists_link_the_same_groups(spark):
     rng = np.random.default_rng(0)
     base = rng.integers(-2 ** 62, 2 ** 62, 12)

@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     its larger neighbours to its smallest one, then its smaller neighbours, so
     that each component shrinks to a star in a logarithmic number of rounds.
     Each round is stored, which cuts the lineage; nodes with very many links
-    are minima and joins, never one group in memory.
+    are minima and joins, never one group in memory.  Joins go by sorting, as
+    the links grow with the corpus and no process should hold them all.
     """
     a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     links = stored(links.where(F.col("a") != F.col("b")).select(a, b).distinct(), "links")
@@ -27,10 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = (both.join(least.hint("merge"), "a").where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")))
         links = stored(links.distinct(), "links")
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        moved = (links.join(least, "a").where(F.col("b") != F.col("m"))
+        moved = (links.join(least.hint("merge"), "a").where(F.col("b") != F.col("m"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
         links = stored(moved.union(least).distinct(), "links")
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -125,14 +125,16 @@ def _fingerprint_families(docs: DataFrame, shingle: int, max_bits: int, text: st
     """The rows of ``docs`` with their fingerprint but without ``text``, and (fingerprint, least) of every fingerprint.
 
     ``least`` is the smallest value of that column in the fingerprint's family.
+    Fingerprints are about as many as texts, so their tables are joined by sorting
+    and never broadcast, which would gather them in the driver.
     """
     prints = stored(docs.withColumn("fingerprint", per_value(lambda t: fingerprint(t, shingle), "bigint")(
         utf8(text))).drop(text), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(least).alias("first"))
-    families = stored(firsts.join(group_fingerprints(prints, max_bits), "fingerprint", "left")
+    families = stored(firsts.join(group_fingerprints(prints, max_bits).hint("merge"), "fingerprint", "left")
                       .withColumn("family", F.coalesce("family", "fingerprint")), "families")
     names = families.groupBy("family").agg(F.min("first").alias("least"))
-    return prints, families.join(names, "family").select("fingerprint", "least")
+    return prints, families.join(names.hint("merge"), "family").select("fingerprint", "least").hint("merge")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
