@@ -158,3 +158,19 @@ def test_streamed_session_credits_leave_one_file_per_bucket(spark, landed, tmp_d
     jobs.stream_session_attribution(landed, purchases, f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
     assert _files_by_bucket(f"{tmp_dir}/log") == {1} == _files_by_bucket(f"{tmp_dir}/table")
     assert jobs.read_result(spark, f"{tmp_dir}/table").count() == 60
+
+
+@pytest.mark.parametrize(("kinds", "logged", "credited"), [
+    (["app_open", "search_product", "gift", "app_close"], {"app_open", "gift", "app_close"}, [("p", "app_open")]),
+    (["search_product"], set(), [])])
+def test_log_of_session_credits_leaves_out_events_that_decide_none(spark, tmp_dir, kinds, logged, credited):
+    """Made-up events, one a minute; the gift refers to a purchase by a key written with an escape."""
+    text = {"app_open": attrs(1, "a"), "search_product": '{"product": "x"}', "gift": '{"purchase\\u005fid": "p"}'}
+    clicks = clickstream(spark, [("u", kind, kind, f"2020-09-01 10:0{i}", text.get(kind)) for i, kind in enumerate(kinds)])
+    clicks.write.parquet(f"{tmp_dir}/landing")
+    purchases = conform_purchases(raw_purchases(spark, [("p", "2020-09-01 10:05:00", "5.0", "true")]))
+    jobs.stream_session_attribution(jobs.read_landing(spark, f"{tmp_dir}/landing", clicks.schema), purchases,
+                                    f"{tmp_dir}/log", f"{tmp_dir}/table", f"{tmp_dir}/state").awaitTermination()
+    log = spark.read.schema("eventId string").parquet(f"{tmp_dir}/log")
+    assert {r.eventId for r in log.collect()} == logged
+    assert [(r.purchaseId, r.sessionId) for r in jobs.read_result(spark, f"{tmp_dir}/table").collect()] == credited

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.attributes import is_purchase_reference, is_touch, with_attribute_ids
 from touchcredit.operators.clickstream import purchase_refs
-from touchcredit.operators.sessions import session_openings, sessionized_events
+from touchcredit.operators.sessions import assign_sessions, session_marks_and_references, touch_openings
 from touchcredit.operators.skew import PAIRS_PER_PART, fan_out_join
 from touchcredit.workspace import stored
 
@@ -94,13 +94,17 @@ def attribute_first_touch(purchases: DataFrame, clickstream: DataFrame) -> DataF
     return purchases.select(*PURCHASE_COLUMNS).join(credited, "purchaseId").select(*ATTRIBUTION_COLUMNS)
 
 
-def session_credits(clickstream: DataFrame, keep_user: bool = False) -> DataFrame:
+def session_credits(marks: DataFrame, keep_user: bool = False) -> DataFrame:
     """(purchaseId, sessionId, campaignId, channelId) per distinct referencing event whose
-    session was opened by a touch; with ``keep_user`` also the ``userId``."""
-    events = sessionized_events(clickstream, with_ids=True)
+    session was opened by a touch; with ``keep_user`` also the ``userId``.
+
+    ``marks`` are the rows of :func:`session_marks_and_references`.  They are
+    read several times, so pass a stored table.
+    """
+    events = assign_sessions(marks, marks.columns)
     refs = (events.where(is_purchase_reference() & F.col("sessionId").isNotNull())
             .select("sessionId", "purchaseId", *(["userId"] if keep_user else [])))
-    return refs.join(session_openings(clickstream), "sessionId")
+    return refs.join(touch_openings(marks), "sessionId")
 
 
 def attribute_by_session(purchases: DataFrame, clickstream: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def attribute_by_session(purchases: DataFrame, clickstream: DataFrame) -> DataFr
     One row per purchase record and distinct referencing event whose session
     was opened by a touch; references outside a session give none.
     """
-    credits = session_credits(clickstream)
+    credits = session_credits(stored(session_marks_and_references(clickstream), "session-marks"))
     return purchases.select(*PURCHASE_COLUMNS).join(credits, "purchaseId").select(*ATTRIBUTION_COLUMNS)
 
 

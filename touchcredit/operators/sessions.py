@@ -185,12 +185,29 @@ def session_openings(clickstream: DataFrame) -> DataFrame:
     A session exists for every distinct ``app_open`` event with a time, and
     its id is that event's id, so no ordering is needed to list them.
     """
+    opens = clickstream.where(F.col("eventType") == "app_open")
+    return touch_openings(with_attribute_ids(opens.select("eventId", "eventTime", "eventType", "attributes")))
+
+
+def touch_openings(events: DataFrame) -> DataFrame:
+    """:func:`session_openings` of events whose attribute ids are read already."""
     # Copies of an event are identical rows, so a distinct keeps one row per
     # open event with a hash aggregate.
-    opens = (clickstream.where((F.col("eventType") == "app_open") & F.col("eventTime").isNotNull())
-             .select("eventId", "attributes"))
-    ids = with_attribute_ids(opens).where(is_touch())
-    return ids.select(F.col("eventId").alias("sessionId"), "campaignId", "channelId").distinct()
+    opens = events.where((F.col("eventType") == "app_open") & F.col("eventTime").isNotNull() & is_touch())
+    return opens.select(F.col("eventId").alias("sessionId"), "campaignId", "channelId").distinct()
+
+
+def session_marks_and_references(clickstream: DataFrame) -> DataFrame:
+    """All timed opens, closes and purchase references, with their attribute ids instead of the text.
+
+    These alone decide which session a reference is in: other events neither
+    start nor end one.  They are told before the JSON is parsed, so a few others
+    may stay; a key can be written with escapes, hence the backslash.
+    """
+    text = F.col("attributes")
+    marks = F.col("eventType").isin("app_open", "app_close") | text.contains("purchase_id") | text.contains("\\")
+    rows = clickstream.where(F.col("eventTime").isNotNull() & marks)
+    return with_attribute_ids(rows.select("userId", "eventId", "eventTime", "eventType", "attributes"))
 
 
 def user_activity_profile(clickstream: DataFrame) -> DataFrame:

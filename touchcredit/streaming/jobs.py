@@ -18,7 +18,8 @@
   events that split, extend or end sessions: each micro-batch is appended to
   an event log partitioned by user bucket, and the sessions (or credits) of
   the buckets it touched are recomputed from the log with the batch
-  sessionizer and replace those buckets of the result.
+  sessionizer and replace those buckets of the result.  For credits the log
+  holds only session marks and purchase references, with their ids read once.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from touchcredit.functions.attributes import is_purchase_reference, is_touch, wi
 from touchcredit.functions.parsing import utc_date
 from touchcredit.operators import metrics
 from touchcredit.operators.attribution import ATTRIBUTION_COLUMNS, PURCHASE_COLUMNS, session_credits
-from touchcredit.operators.sessions import sessionize_clickstream
+from touchcredit.operators.sessions import session_marks_and_references, sessionize_clickstream
 
 USER_BUCKETS = 256
 
@@ -134,21 +135,23 @@ def _user_bucket() -> F.Column:
     return F.pmod(F.xxhash64("userId"), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _recompute_buckets(spark: SparkSession, log: str, out: str, batch: DataFrame, batch_id: int,
+def _recompute_buckets(spark: SparkSession, log: str, out: str, events: DataFrame, batch_id: int,
                        compute) -> None:
-    """Store ``batch`` in the event log, then recompute the result of the buckets it touched.
+    """Store a batch's ``events`` in the event log, then recompute the result of the buckets it touched.
 
     The log keeps each batch under its id, so a batch that is run again after
     a stop replaces its own rows instead of adding them twice.  Rows are brought
     together by bucket before they are written; else every task would leave a
     small file in every bucket, for each later batch to read.
     """
-    rows = batch.select(*schemas.CLICKSTREAM.fieldNames()).withColumn("userBucket", _user_bucket())
-    (rows.hint("rebalance", "userBucket").write.mode("overwrite").partitionBy("userBucket")
-     .parquet(f"{log}/batch={batch_id}"))
-    buckets = [r.userBucket for r in rows.select("userBucket").distinct().collect()]
-    history = (spark.read.schema(schemas.with_field(schemas.CLICKSTREAM, "userBucket", T.IntegerType()))
-               .parquet(log).drop("batch").where(F.col("userBucket").isin(buckets)))
+    rows = events.withColumn("userBucket", _user_bucket())
+    added = f"{log}/batch={batch_id}"
+    rows.hint("rebalance", "userBucket").write.mode("overwrite").partitionBy("userBucket").parquet(added)
+    # The log knows the buckets; asking the stream's rows would read and parse them again.
+    # A batch without events still replaces a bucket, so that there always is a result table.
+    touched = spark.read.schema(rows.schema).parquet(added).select("userBucket").distinct()
+    buckets = [r.userBucket for r in touched.collect()] or [0]
+    history = spark.read.schema(rows.schema).parquet(log).drop("batch").where(F.col("userBucket").isin(buckets))
     result = compute(history).withColumn("live", F.lit(True))
     # One placeholder row per touched bucket, so that a bucket whose result
     # became empty is still replaced by the dynamic overwrite.
@@ -167,7 +170,8 @@ def stream_sessions(stream: DataFrame, log: str, table: str, checkpoint: str, on
         return sessionize_clickstream(history).withColumn("userBucket", _user_bucket())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _recompute_buckets(batch.sparkSession, log, table, batch, batch_id, compute)
+        events = batch.select(*schemas.CLICKSTREAM.fieldNames())
+        _recompute_buckets(batch.sparkSession, log, table, events, batch_id, compute)
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), once)
 
@@ -182,7 +186,7 @@ def stream_session_attribution(stream: DataFrame, purchases: DataFrame, log: str
                 .select(*ATTRIBUTION_COLUMNS, _user_bucket().alias("userBucket")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _recompute_buckets(batch.sparkSession, log, table, batch, batch_id, compute)
+        _recompute_buckets(batch.sparkSession, log, table, session_marks_and_references(batch), batch_id, compute)
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), once)
 
