@@ -107,6 +107,28 @@ def test_crowded_hours_are_cut_into_slices(spark, data_root):
     assert slices.agg(F.max("count")).first()[0] <= 40 < clicks.groupBy("userId").count().agg(F.max("count")).first()[0]
 
 
+def test_sessionizing_shuffles_all_events_once(spark, tmp_dir):
+    _clicks(spark).write.parquet(f"{tmp_dir}/clicks")
+    sessionized = sessions.sessionize_clickstream(spark.read.parquet(f"{tmp_dir}/clicks"))
+    plan = sessionized._jdf.queryExecution().executedPlan().toString()
+    # The other two shuffles carry a row for each user and hour.
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("slice_rows", [100_000, 2])
+def test_copies_and_events_without_time_or_type_keep_their_rows(spark, slice_rows):
+    """Made-up events; all but one come twice."""
+    once = [("u", "early", "search_product", "2020-09-01 09:00", None), ("u", "open", "app_open", "2020-09-01 10:00", None),
+            ("u", "untimed open", "app_open", None, None), ("u", "untimed close", "app_close", None, None),
+            ("u", "untyped", None, "2020-09-01 10:30", None), ("u", "close", "app_close", "2020-09-01 11:10", None),
+            ("u", "late", "search_product", "2020-09-01 11:20", None), (None, "no user", "app_open", "2020-09-01 10:00", None)]
+    clicks = clickstream(spark, once * 2 + [("v", "untimed open", "app_open", None, None)])
+    found = sessions.assign_sessions(clicks, ["userId", "eventId", "eventTime", "eventType"], slice_rows=slice_rows)
+    inside = {"open": "open", "untyped": "open", "close": "open", "no user": "no user"}
+    assert sorted((r.userId or "", r.eventId, r.copies, r.sessionId or "") for r in found.collect()) == sorted(
+        [(user or "", event, 2, inside.get(event, "")) for user, event, *_ in once] + [("v", "untimed open", 1, "")])
+
+
 def test_pandas_attribute_sets_equal_builtin(spark, data_root):
     _, clicks = _inputs(spark, data_root)
     assert multiset_diff(spark_rows(user_sets.user_attribute_set_pandas(clicks)),

streaming_sessionize: sessions are found with two reads and one full shuffle

Symptom: Every batch read the events of its users four times and shuffled all of them three times to find their sessions.
Evidence: The plan had a separate read for events without a time, and a constant slice number that Spark drops from some keys, so that a window and a join no longer matched the first shuffle. Over 2.0 million events in four batches, 42.4 million rows were read and 1195 MB shuffled.
Fix: Events without a time go along with the others; there is a slice number only where an hour is crowded; copies are told in the window that orders the events, not by a grouping of their own. One more read looks for crowded hours, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 1646 s, shuffle 12.11 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 8.82 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 310 MB; at 6 GB of input CPU 5788 -> 4656 s, shuffle 72.83 -> 39.84 GB, spill 0.00 -> 0.00 GB, read 55.59 -> 51.43 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1330 -> 1380 s, shuffle 11.89 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 8.71 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -59,16 +59,20 @@ def _distinct_events(clickstream: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _with_slices(df: DataFrame, bucket_seconds: int, slice_rows: int) -> DataFrame:
-    """``df`` with ``__bucket`` and, counted from 0 within it, ``__slice``.
+    """``df`` with ``__bucket`` and, if a bucket is crowded, ``__slice``, counted from 0 within each bucket.
 
     Rows of equal time share a slice.  Only crowded buckets have more than one.
+    Rows without a time belong to no hour and are dealt out by their event's id.
     """
     bucket_micros = int(bucket_seconds) * 1_000_000
     bucket, micros = ["userId", "__bucket"], F.unix_micros("eventTime")
-    df = df.withColumn("__bucket", F.floor(micros / F.lit(bucket_micros)))
-    crowded = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows)
+    df = df.withColumn("__bucket", F.coalesce(F.floor(micros / F.lit(bucket_micros)), F.xxhash64("eventId")))
+    crowded = (df.where(F.col("eventTime").isNotNull()).groupBy(*bucket)
+               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows))
     if crowded.isEmpty():
-        return df.withColumn("__slice", F.lit(0))
+        # No constant slice: Spark drops constants from some of a plan's keys,
+        # and then shuffles all rows again wherever the keys differ.
+        return df
     cuts = stored(df.join(crowded, bucket, "left_semi").groupBy(*bucket)
                   .agg(F.percentile_approx(micros, _CUTS, 10_000).alias("__cuts")), "slices")
     passed = F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<bigint>")), lambda cut: cut < micros))
@@ -82,45 +86,47 @@ def assign_sessions(rows: DataFrame, columns: list[str], bucket_seconds: int = D
     ``rows`` are clickstream rows holding at least userId, eventId, eventTime
     and eventType; ``columns`` are the columns kept.  Copies share userId and
     eventTime, so they land in the same slice of a bucket and are collapsed
-    there without a shuffle of their own.
+    there without a shuffle of their own.  Events without a time go along, but
+    neither mark a session nor get one.
     """
-    part = ["userId", "__bucket", "__slice"]
     order = ["eventTime", "__kind", "eventId"]
     # State left by a marker: inside the session it opened, or outside ('').
-    marker = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
-              .when(F.col("__kind") == _CLOSE, F.lit("")))
-    timed = _with_slices(rows.select(*columns).where(F.col("eventTime").isNotNull()), bucket_seconds, slice_rows)
-
-    events = (timed.repartition(*part)
-              .groupBy(*part, *[c for c in columns if c != "userId"])
-              .agg(F.count(F.lit(1)).alias("copies"))
+    has_time = F.col("eventTime").isNotNull()
+    marker = (F.when(has_time & (F.col("__kind") == _OPEN), F.col("eventId"))
+              .when(has_time & (F.col("__kind") == _CLOSE), F.lit("")))
+    sliced = _with_slices(rows.select(*columns), bucket_seconds, slice_rows)
+    part = [c for c in ("userId", "__bucket", "__slice") if c in sliced.columns]
+
+    # Ordered by every column, copies are neighbours of equal rank; the first stands for all.
+    # Rows are dealt out before columns are added, so that fewer bytes are shuffled.
+    timeline = Window.partitionBy(*part).orderBy(*order, *[c for c in columns if c not in (*part, *order)])
+    events = (sliced.repartition(*part)
               .withColumn("__kind", _kind())
-              .withColumn("__marker", marker))
-    before = (Window.partitionBy(*part).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    events = events.withColumn("__prev", F.last("__marker", ignorenulls=True).over(before))
+              .withColumn("__marker", marker)
+              .withColumns({
+                  "copies": F.count(F.lit(1)).over(timeline.rangeBetween(Window.currentRow, Window.currentRow)),
+                  "__first": F.row_number().over(timeline) == F.rank().over(timeline),
+                  "__prev": F.last("__marker", ignorenulls=True).over(
+                      timeline.rowsBetween(Window.unboundedPreceding, -1))})
+              .where("__first"))
 
     # The state each slice leaves behind (null: the slice has no marker),
     # carried into the user's next slice.  Copies do not change it, so the
     # summary is taken over raw rows and combined map-side.
-    carry_out = (timed.select(*part, "eventId", "eventTime", "eventType")
+    carry_out = (sliced.where(has_time).select(*part, "eventId", "eventTime", "eventType")
                  .withColumn("__kind", _kind())
                  .groupBy(*part)
                  .agg(F.max_by(marker, F.when(marker.isNotNull(), F.struct(*order))).alias("__out")))
-    earlier = (Window.partitionBy("userId").orderBy("__bucket", "__slice")
+    earlier = (Window.partitionBy("userId").orderBy(*part[1:])
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_in = (carry_out.withColumn("__in", F.last("__out", ignorenulls=True).over(earlier))
                 .select(*part, "__in"))
 
     state = F.coalesce(F.col("__prev"), F.col("__in"))
-    session = (F.when(F.col("__kind") == _OPEN, F.col("eventId"))
-               .when(state != "", state))
-    assigned = (events.join(carry_in, part, "left")
-                .withColumn("sessionId", session)
-                .select(*columns, "copies", "sessionId"))
-    untimed = (_distinct_events(rows.select(*columns).where(F.col("eventTime").isNull()), columns)
-               .withColumn("sessionId", F.lit(None).cast("string")))
-    return assigned.unionByName(untimed)
+    session = F.when(has_time, F.when(F.col("__kind") == _OPEN, F.col("eventId")).when(state != "", state))
+    return (events.join(carry_in, part, "left")
+            .withColumn("sessionId", session)
+            .select(*columns, "copies", "sessionId"))
 
 
 def sessionized_events(clickstream: DataFrame, with_ids: bool = False,
