@@ -182,6 +182,16 @@ def test_streamed_session_credits_leave_one_file_per_bucket(spark, landed, tmp_d
     assert jobs.read_result(spark, f"{tmp_dir}/table").count() == 60
 
 
+def test_touched_buckets_are_known_without_reading_rows(spark, tmp_dir):
+    spark.range(6).selectExpr("id", "id % 3 * 100 AS userBucket").write.partitionBy("userBucket").parquet(f"{tmp_dir}/rows")
+    spark.range(0).selectExpr("id", "id AS userBucket").write.partitionBy("userBucket").parquet(f"{tmp_dir}/none")
+    spark.sparkContext.setJobGroup(tmp_dir, "finding buckets")
+    found = jobs._buckets_of(spark, f"{tmp_dir}/rows"), jobs._buckets_of(spark, f"{tmp_dir}/none")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == ([0, 100, 200], []) and not list(started)
+
+
 @pytest.mark.parametrize(("kinds", "logged", "credited"), [
     (["app_open", "search_product", "gift", "app_close"], {"app_open", "gift", "app_close"}, [("p", "app_open")]),
     (["search_product"], set(), [])])

@@ -135,6 +135,13 @@ def _user_bucket() -> F.Column:
     return F.pmod(F.xxhash64("userId"), F.lit(USER_BUCKETS)).cast("int")
 
 
+def _buckets_of(spark: SparkSession, table: str) -> list[int]:
+    """The user buckets that ``table`` has rows of, told by the names of its folders."""
+    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/userBucket=*")
+    fs = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(found.getPath().getName().partition("=")[2]) for found in fs.globStatus(folders))
+
+
 def _recompute_buckets(spark: SparkSession, log: str, out: str, events: DataFrame, batch_id: int,
                        compute) -> None:
     """Store a batch's ``events`` in the event log, then recompute the result of the buckets it touched.
@@ -147,10 +154,8 @@ def _recompute_buckets(spark: SparkSession, log: str, out: str, events: DataFram
     rows = events.withColumn("userBucket", _user_bucket())
     added = f"{log}/batch={batch_id}"
     rows.hint("rebalance", "userBucket").write.mode("overwrite").partitionBy("userBucket").parquet(added)
-    # The log knows the buckets; asking the stream's rows would read and parse them again.
     # A batch without events still replaces a bucket, so that there always is a result table.
-    touched = spark.read.schema(rows.schema).parquet(added).select("userBucket").distinct()
-    buckets = [r.userBucket for r in touched.collect()] or [0]
+    buckets = _buckets_of(spark, added) or [0]
     history = spark.read.schema(rows.schema).parquet(log).drop("batch").where(F.col("userBucket").isin(buckets))
     result = compute(history).withColumn("live", F.lit(True))
     # One placeholder row per touched bucket, so that a bucket whose result
